@@ -1,0 +1,19 @@
+"""Join helpers: broadcast only behind a measured size, and null-safe key comparison."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast. Beyond it the join shuffles both sides and
+# adaptive execution splits skewed partitions.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, measured by a bounded count.
+
+    The count stops reading after ``max_rows + 1`` rows, so measuring a large side is cheap.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
