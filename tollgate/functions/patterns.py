@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -112,12 +113,12 @@ def glob_regex(pattern: str, recursive: bool) -> str:
     return "(?s)^" + out + tail + "$"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def wildcard_regex_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: None if p is None else wildcard_regex(p))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def glob_regex_udf(patterns: pd.Series, recursive: pd.Series) -> pd.Series:
     return pd.Series(
         [None if p is None else glob_regex(p, bool(r) if r is not None else False) for p, r in zip(patterns, recursive)]

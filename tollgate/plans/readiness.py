@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tollgate.functions.verdict import ERROR, SUCCESS
 from tollgate.operators import objects as O
@@ -22,7 +21,7 @@ from tollgate.session import configure, work_dir
 from tollgate.sources.tables import load
 
 AS_OF = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
-VERDICT_SCHEMA = T.StructType.fromDDL("sensor_id BIGINT, dag_id STRING, task_id STRING, status STRING, kind STRING")
+VERDICT_DDL = "sensor_id BIGINT, dag_id STRING, task_id STRING, status STRING, kind STRING"
 
 
 def sensor_verdicts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -73,7 +72,7 @@ def readiness_sweep(spark: SparkSession, folder: str, out: str | None = None) ->
         v.repartition("kind").write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("kind").parquet(out)
     )
-    return spark.read.schema(VERDICT_SCHEMA).parquet(out).select("sensor_id", "dag_id", "task_id", "kind", "status")
+    return spark.read.schema(VERDICT_DDL).parquet(out).select("sensor_id", "dag_id", "task_id", "kind", "status")
 
 
 def dag_readiness_rollup(spark: SparkSession, folder: str) -> DataFrame:
