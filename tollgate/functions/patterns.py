@@ -99,11 +99,11 @@ def glob_regex(pattern: str, recursive: bool) -> str:
     for idx, seg in enumerate(segs):
         last = idx == len(segs) - 1
         if seg == "**" and recursive:
-            any_segment = r"(?!\.)[^/]*"
             if last:
-                out += "(?:" + any_segment + "(?:/" + any_segment + ")*)?"
+                # A trailing ``**`` also matches the folder itself, which then holds every file below.
+                out += ".*"
             else:
-                out += "(?:" + any_segment + "/)*"
+                out += r"(?:(?!\.)[^/]*/)*"
             continue
         piece = _translate(seg, path_mode=True)
         if seg and not seg.startswith("."):
