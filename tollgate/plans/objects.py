@@ -98,3 +98,60 @@ def distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Events and estimated distinct keys per bucket of the change notifications."""
     configure(spark)
     return O.distinct_keys_approx(load(spark, folder, "object_events"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+
+_LATEST_LISTING = """latest AS (
+  SELECT bucket, prefix, arg_max(listing_id, (listed_at, listing_id)) AS listing_id FROM object_listing GROUP BY 1, 2
+)"""
+
+PREFIX_FRESHNESS_SQL = f"""
+WITH {_LATEST_LISTING},
+rows_ AS (SELECT DISTINCT ON (o.listing_id, o.key) o.* FROM object_listing o JOIN latest l USING (listing_id))
+SELECT bucket, prefix, listing_id, listed_at, COUNT(*) AS n_objects, COALESCE(SUM(size), 0) AS total_bytes,
+       MAX(last_modified) AS newest_modified,
+       date_diff('microsecond', MAX(last_modified), listed_at) / 1e6 AS age_s
+FROM rows_ GROUP BY 1, 2, 3, 4
+"""
+
+COMMON_PREFIXES_SQL = f"""
+WITH {_LATEST_LISTING},
+rows_ AS (SELECT DISTINCT o.bucket, o.prefix, o.key FROM object_listing o JOIN latest l USING (listing_id)),
+rest AS (SELECT bucket, prefix, key, substr(key, length(prefix) + 1) AS r FROM rows_ WHERE starts_with(key, prefix))
+SELECT bucket, prefix, prefix || split_part(r, '/', 1) || '/' AS folder, COUNT(DISTINCT key) AS n_keys
+FROM rest WHERE contains(r, '/') GROUP BY 1, 2, 3
+"""
+
+LISTING_DIFF_SQL = """
+WITH heads AS (SELECT DISTINCT bucket, prefix, listing_id, listed_at FROM object_listing),
+ord AS (SELECT *, lag(listing_id) OVER (PARTITION BY bucket, prefix ORDER BY listed_at, listing_id) AS prev_id FROM heads),
+keys AS (SELECT DISTINCT listing_id, key FROM object_listing)
+SELECT o.bucket, o.prefix, o.listing_id, k.key, 'added' AS change
+FROM ord o JOIN keys k ON k.listing_id = o.listing_id
+WHERE o.prev_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM keys p WHERE p.listing_id = o.prev_id AND p.key = k.key)
+UNION ALL
+SELECT o.bucket, o.prefix, o.listing_id, p.key, 'deleted'
+FROM ord o JOIN keys p ON p.listing_id = o.prev_id
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.listing_id = o.listing_id AND k.key = p.key)
+"""
+
+KEYS_UNCHANGED_POLLS_SQL = """
+WITH c AS (
+  SELECT bucket, prefix, listing_id, listed_at, COUNT(DISTINCT key) AS n_keys FROM object_listing GROUP BY 1, 2, 3, 4
+),
+s AS (
+  SELECT *, n_keys <> COALESCE(lag(n_keys) OVER (PARTITION BY bucket, prefix ORDER BY listed_at, listing_id), 0) AS is_change
+  FROM c
+),
+t AS (
+  SELECT *, MAX(CASE WHEN is_change THEN listed_at END) OVER w AS last_change_at, MIN(listed_at) OVER w AS first_at
+  FROM s WINDOW w AS (PARTITION BY bucket, prefix ORDER BY listed_at, listing_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT bucket, prefix, listing_id, n_keys, last_change_at,
+       CASE WHEN is_change THEN 'pending'
+            WHEN date_diff('microsecond', COALESCE(last_change_at, first_at), listed_at) >= 3600e6 AND n_keys >= 1 THEN 'success'
+            WHEN date_diff('microsecond', COALESCE(last_change_at, first_at), listed_at) >= 3600e6 THEN 'error'
+            ELSE 'pending' END AS status
+FROM t
+"""

@@ -44,3 +44,18 @@ def table_exists_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Table-existence sensors: the fully qualified table is in the catalog."""
     configure(spark)
     return PT.table_exists_gates(sensors_of_kind(spark, folder, "table_exists"), load(spark, folder, "catalog_columns"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+
+TABLE_EXISTS_GATES_SQL = """
+WITH s AS (SELECT DISTINCT ON (sensor_id) sensor_id, targets FROM sensors WHERE kind = 'table_exists'),
+p AS (SELECT sensor_id, targets, string_split(targets[1], '.') AS parts FROM s)
+SELECT sensor_id,
+       CASE WHEN targets IS NULL OR len(targets) = 0 OR parts IS NULL OR len(parts) <> 3 OR list_contains(parts, '')
+            THEN 'error'
+            WHEN EXISTS (SELECT 1 FROM catalog_columns c
+                         WHERE c.table_catalog = parts[1] AND c.table_schema = parts[2] AND c.table_name = parts[3])
+            THEN 'success' ELSE 'pending' END AS status
+FROM p
+"""

@@ -51,3 +51,26 @@ def dag_dependency_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Every DAG each DAG waits on, directly or transitively, with the least hops."""
     configure(spark)
     return R.dag_dependency_closure(sensors_of_kind(spark, folder, "external_task"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+
+RETRY_REPORT_SQL = """
+WITH cur AS (
+  SELECT dag_id, task_id, run_id, map_index,
+         arg_max_null({'state': state, 'try': try_number}, (updated_at, ti_id)) AS c
+  FROM task_instances GROUP BY 1, 2, 3, 4
+)
+SELECT dag_id, task_id, COUNT(*) AS n_instances, COUNT(*) FILTER (WHERE c.try > 1) AS n_retried,
+       COUNT(*) FILTER (WHERE c.state = 'failed') AS n_failed, MAX(c.try) AS max_try
+FROM cur GROUP BY 1, 2
+"""
+
+RUN_DURATIONS_SQL = """
+SELECT dag_id, COUNT(*) AS n_finished, COUNT(*) FILTER (WHERE state = 'success') AS n_success,
+       AVG(date_diff('microsecond', start_date, end_date) / 1e6) AS mean_duration_s,
+       MAX(date_diff('microsecond', start_date, end_date) / 1e6) AS max_duration_s
+FROM (SELECT DISTINCT ON (dag_run_id) * FROM dag_runs)
+WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+GROUP BY dag_id
+"""

@@ -88,3 +88,16 @@ def task_state_upsert(spark: SparkSession, folder: str, out: str | None = None)
     later = R.current_task_instances(snaps.filter(~early)).select(*TI_STATE_COLS, "ti_id")
     merged = ST.merge_into(first, later, R.TASK_INSTANCE_KEY, order=["updated_at", "ti_id"])
     return ST.publish_version(merged, root).select(*TI_STATE_COLS)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+
+XCOM_SIZE_REPORT_SQL = """
+WITH w AS (
+  SELECT dag_id, task_id, run_id, map_index, key, arg_max_null(value, (written_at, write_id)) AS value
+  FROM xcom_values GROUP BY 1, 2, 3, 4, 5
+)
+SELECT w.dag_id, COUNT(*) AS n_keys, SUM(strlen(value)) AS total_bytes, MAX(strlen(value)) AS max_bytes,
+       (SELECT COUNT(*) FROM xcom_values x WHERE x.dag_id = w.dag_id) - COUNT(*) AS n_rewrites
+FROM w GROUP BY w.dag_id
+"""
