@@ -112,3 +112,18 @@ def test_resume_and_advance_laws(spark, sf001):
     at_last = pos.join(last, L.STREAM).filter(F.col("ts_ms") == F.col("m")).groupBy(*L.STREAM, "m").count()
     want = {(r.log_group, r.log_stream): (r.m, r["count"]) for r in at_last.collect()}
     assert new == want
+
+
+def test_scan_matches_window_on_a_hot_group(spark):
+    from tollgate.functions.ordering import scan_within
+
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 10 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("g"),
+        F.col("id").alias("t"), (F.col("id") % 7).alias("v"),
+    )
+    got = scan_within(df, ["g"], ["t"], sums={"run": "v"}, previous={"prev": "t"}, num_partitions=8)
+    w = Window.partitionBy("g").orderBy("t")
+    want = df.select("g", "t", "v", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+                     F.lag("t").over(w).alias("prev"))
+    assert sorted(tuple(r) for r in got.select("g", "t", "v", "run", "prev").collect()) == sorted(
+        tuple(r) for r in want.collect())
