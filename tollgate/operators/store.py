@@ -72,7 +72,7 @@ def spill_values(rows: DataFrame, side_path: str, id_col: str, limit: int = INLI
     sized = rows.withColumn("value_bytes", F.octet_length("value").cast("long"))
     sized = sized.withColumn("spilled", F.coalesce(F.col("value_bytes") >= limit, F.lit(False)))
     pointer = F.concat(F.lit(side_path + "#"), F.col(id_col).cast("string"))
-    sized.filter("spilled").select(pointer.alias("pointer"), "value").write.mode("overwrite").parquet(side_path)
+    sized.filter("spilled").select(pointer.alias("pointer"), "value").write.mode("errorifexists").parquet(side_path)
     return sized.withColumn("inline_value", F.when(~F.col("spilled"), F.col("value"))).withColumn(
         "pointer", F.when(F.col("spilled"), pointer)
     )
