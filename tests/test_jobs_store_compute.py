@@ -88,3 +88,20 @@ def test_knn_equals_brute_force(spark, sf001):
         labels = [int(train.label.iloc[i]) for i in order]
         best = max(set(labels), key=lambda lab: (labels.count(lab), -labels.index(lab)))
         assert got[vid] == best, vid
+
+
+def test_pool_peak_matches_brute_force(spark, sf001):
+    from tollgate.operators import runs as R
+
+    cur = R.current_task_instances(load(spark, sf001, "task_instances"))
+    got = {r.pool: (r.peak_running, r.peak_at, r.n_instances) for r in R.pool_peak_concurrency(cur).collect()}
+    pdf = cur.toPandas()
+    pdf = pdf[pdf.start_date.notna() & pdf.end_date.notna() & (pdf.end_date >= pdf.start_date)]
+    for pool, g in pdf.groupby("pool"):
+        best, best_t = -1, None
+        for t in sorted(set(g.start_date)):
+            n = int(((g.start_date <= t) & (g.end_date > t)).sum())
+            if n > best:
+                best, best_t = n, t
+        assert got[pool][0] == best and got[pool][2] == len(g)
+        assert got[pool][1].replace(tzinfo=None) == best_t.to_pydatetime().replace(tzinfo=None)

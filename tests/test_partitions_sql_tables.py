@@ -89,3 +89,19 @@ def test_partition_overwrite_replaces_only_written_days(spark, tmp_path):
     write_partitioned(spark.createDataFrame([(3, d2)], "v INT, ds DATE"), path, ["ds"])
     got = sorted(tuple(r) for r in spark.read.schema("v INT, ds DATE").parquet(path).collect())
     assert got == [(1, d1), (3, d2)]
+
+
+def test_transfer_csv_to_parquet(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tollgate.sources.sinks import transfer
+
+    src = tmp_path / "in.csv"
+    # made-up rows for the test: a null, an empty string and a quoted comma
+    src.write_text('1,a,2026-03-01T00:00:00.000000\n2,,\n3,"x,y",2026-03-02T12:30:00.000000\n')
+    declared = T.StructType.fromDDL("id BIGINT, name STRING, at TIMESTAMP")
+    out = transfer(spark, str(src), "csv", declared, str(tmp_path / "out"), "parquet",
+                   read_options={"header": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    got = sorted(tuple(r) for r in out.collect())
+    assert [g[:2] for g in got] == [(1, "a"), (2, None), (3, "x,y")]
+    assert got[1][2] is None and got[2][2].hour == 12

@@ -74,3 +74,9 @@ FROM (SELECT DISTINCT ON (dag_run_id) * FROM dag_runs)
 WHERE start_date IS NOT NULL AND end_date IS NOT NULL
 GROUP BY dag_id
 """
+
+
+def pool_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """The most task instances each scheduler pool ran at once, and when."""
+    configure(spark)
+    return R.pool_peak_concurrency(current_task_instances(spark, folder))
