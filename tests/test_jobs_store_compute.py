@@ -36,6 +36,7 @@ def test_job_outcomes_match_python(spark, sf001):
 
 def test_batch_outcomes_cases(spark):
     t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # statement rows made up for the test
     rows = [
         ("s1", "b1", 0, "FINISHED", t), ("s2", "b1", 1, "FAILED", t), ("s3", "b1", 2, "STARTED", t),
         ("s4", "b2", 0, "FINISHED", t), ("s5", "b2", 1, "FINISHED", t),

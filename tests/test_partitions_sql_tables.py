@@ -16,6 +16,7 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def test_inventory_decoding(spark):
+    # a made-up partition name with escapes, a default partition and malformed segments
     rows = [(1, "db", "t", "a=x%2Fy/b=%3D%25/c=__HIVE_DEFAULT_PARTITION__/d/e=1+2%zz/f=Z%C3%BCrich", T0, "l", None)]
     df = spark.createDataFrame(rows, schema("metastore_partitions"))
     got = [(r.position, r.part_key, r.raw_value, r.part_value) for r in PT.partition_inventory(df).orderBy("position").collect()]
@@ -30,6 +31,7 @@ def _sensors(spark, rows):
 
 
 def test_partition_and_named_gates(spark):
+    # partitions, catalog rows and sensors are made up for the test
     parts = spark.createDataFrame(
         [(1, "default", "user_profile", "city=delhi/batch=1", T0, "l", None), (2, "raw", "ev", "ds=2026-03-01/h=00", T0, "l", None)],
         schema("metastore_partitions"),

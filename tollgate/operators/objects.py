@@ -171,7 +171,8 @@ def distinct_keys_approx(events: DataFrame, rsd: float = 0.01, exact_below: int
     """Events and an estimate of distinct keys per bucket.
 
     A HyperLogLog++ sketch per bucket merges map-side, so no key set ever moves whole. Buckets
-    whose estimate is small are recounted exactly from their own rows, which are few.
+    whose estimate is small are recounted exactly from their own rows, which are few; adaptive
+    execution broadcasts the list of such buckets only when its measured size is small.
     """
     est = events.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("key", rsd).alias("approx_keys")
@@ -179,7 +180,7 @@ def distinct_keys_approx(events: DataFrame, rsd: float = 0.01, exact_below: int
     small = est.filter(F.col("approx_keys") < exact_below).select("bucket")
     exact = (
         events.filter(F.col("key").isNotNull())
-        .join(F.broadcast(small), "bucket", "left_semi")
+        .join(small, "bucket", "left_semi")
         .groupBy("bucket")
         .agg(F.count_distinct("key").alias("exact_keys"))
     )
