@@ -108,8 +108,10 @@ def table_last_written(good: DataFrame) -> DataFrame:
 def job_cost_by_table(good: DataFrame) -> DataFrame:
     """Billed bytes and slot time per destination table and UTC day of job creation."""
     dest = "r.configuration.query.destinationTable"
+    # A destination without a dataset or table id is no output edge: such jobs count under nulls.
+    has_out = F.col(f"{dest}.datasetId").isNotNull() & F.col(f"{dest}.tableId").isNotNull()
     rows = good.select(
-        *_ref(dest),
+        *[F.when(has_out, F.col(f"{dest}.{f}")).alias(c) for f, c in zip(("projectId", "datasetId", "tableId"), TABLE_COLS)],
         F.to_date(epoch_ms_text(F.col("r.statistics.creationTime"))).alias("day"),
         F.col("r.statistics.query.totalBytesBilled").try_cast("long").alias("b"),
         F.col("r.statistics.query.totalSlotMs").try_cast("long").alias("s"),
