@@ -30,3 +30,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+LINEAGE_CASES = ["lineage_extract", "table_last_written", "job_cost_by_table"]
+
+
+@pytest.mark.parametrize("name", LINEAGE_CASES)
+def test_lineage_matches_sql(spark, sf001, tmp_path, name):
+    from tollgate.plans import lineage
+
+    sql = {"lineage_extract": lineage.LINEAGE_EDGES_SQL, "table_last_written": lineage.LAST_WRITTEN_SQL,
+           "job_cost_by_table": lineage.COST_BY_TABLE_SQL}[name]
+    if name == "lineage_extract":
+        df = lineage.lineage_extract(spark, sf001, str(tmp_path / "edges"))
+    else:
+        df = getattr(lineage, name)(spark, sf001)
+    assert_same_rows(df, sf001, sql)

@@ -51,3 +51,67 @@ def job_cost_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Billed bytes and slot time per destination table and day."""
     configure(spark)
     return LG.job_cost_by_table(_good(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+
+_VALID_RECORDS = """valid AS (
+  SELECT DISTINCT ON (jid) record->>'$.jobReference.jobId' AS jid, record
+  FROM job_records
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND record->>'$.jobReference.jobId' IS NOT NULL
+)"""
+
+LINEAGE_EDGES_SQL = f"""
+WITH {_VALID_RECORDS},
+facts AS (
+  SELECT jid, record, record->>'$.statistics.query.statementType' AS statement_type,
+         COALESCE(json_type(record->'$.status.errorResult') <> 'NULL', FALSE) AS failed
+  FROM valid
+),
+ins AS (
+  SELECT jid AS job_id, 'input' AS direction, t->>'$.projectId' AS project_id, t->>'$.datasetId' AS dataset_id,
+         t->>'$.tableId' AS table_id, statement_type, failed
+  FROM facts, unnest(CAST(record->'$.statistics.query.referencedTables' AS JSON[])) AS u(t)
+),
+outs AS (
+  SELECT jid, 'output', record->>'$.configuration.query.destinationTable.projectId',
+         record->>'$.configuration.query.destinationTable.datasetId',
+         record->>'$.configuration.query.destinationTable.tableId', statement_type, failed
+  FROM facts WHERE (record->'$.configuration.query.destinationTable') IS NOT NULL
+)
+SELECT DISTINCT * FROM (SELECT * FROM ins UNION ALL SELECT * FROM outs)
+WHERE dataset_id IS NOT NULL AND table_id IS NOT NULL
+"""
+
+LAST_WRITTEN_SQL = f"""
+WITH {_VALID_RECORDS},
+w AS (
+  SELECT jid, record->>'$.configuration.query.destinationTable.projectId' AS project_id,
+         record->>'$.configuration.query.destinationTable.datasetId' AS dataset_id,
+         record->>'$.configuration.query.destinationTable.tableId' AS table_id,
+         epoch_ms(CAST(trunc(TRY_CAST(record->>'$.statistics.endTime' AS DOUBLE)) AS BIGINT)) AS end_time
+  FROM valid WHERE COALESCE(json_type(record->'$.status.errorResult') = 'NULL', TRUE)
+)
+SELECT project_id, dataset_id, table_id, COUNT(DISTINCT jid) AS n_jobs,
+       arg_max_null(jid, (end_time IS NOT NULL, end_time, jid)) AS last_job_id, MAX(end_time) AS last_end
+FROM w WHERE dataset_id IS NOT NULL AND table_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+COST_BY_TABLE_SQL = f"""
+WITH {_VALID_RECORDS},
+c AS (
+  SELECT record->>'$.configuration.query.destinationTable.projectId' AS p,
+         record->>'$.configuration.query.destinationTable.datasetId' AS d,
+         record->>'$.configuration.query.destinationTable.tableId' AS t,
+         CAST(epoch_ms(CAST(trunc(TRY_CAST(record->>'$.statistics.creationTime' AS DOUBLE)) AS BIGINT)) AS DATE) AS day,
+         TRY_CAST(record->>'$.statistics.query.totalBytesBilled' AS BIGINT) AS b,
+         TRY_CAST(record->>'$.statistics.query.totalSlotMs' AS BIGINT) AS s
+  FROM valid
+)
+SELECT CASE WHEN d IS NOT NULL AND t IS NOT NULL THEN p END AS project_id,
+       CASE WHEN d IS NOT NULL AND t IS NOT NULL THEN d END AS dataset_id,
+       CASE WHEN d IS NOT NULL AND t IS NOT NULL THEN t END AS table_id,
+       day, COUNT(*) AS n_jobs, COALESCE(SUM(b), 0) AS bytes_billed, COALESCE(SUM(s), 0) AS slot_ms
+FROM c GROUP BY 1, 2, 3, 4
+"""
