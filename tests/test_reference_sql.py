@@ -24,6 +24,9 @@ CASES = [
     (tables.sql_script_run, tables.FINISHED_JOBS_SQL),
     (store.xcom_size_report, store.XCOM_SIZE_REPORT_SQL),
     (partitions.table_exists_gates, partitions.TABLE_EXISTS_GATES_SQL),
+    (runs.external_task_gates, runs.EXTERNAL_TASK_GATES_SQL),
+    (runs.external_dag_gates, runs.EXTERNAL_DAG_GATES_SQL),
+    (objects.key_gates, objects.KEY_GATES_SQL),
 ]
 
 

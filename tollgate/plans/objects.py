@@ -155,3 +155,26 @@ SELECT bucket, prefix, listing_id, n_keys, last_change_at,
             ELSE 'pending' END AS status
 FROM t
 """
+
+KEY_GATES_SQL = f"""
+WITH {_LATEST_LISTING},
+cur AS (SELECT DISTINCT o.bucket, o.key FROM object_listing o JOIN latest l USING (listing_id)),
+s AS (SELECT DISTINCT ON (sensor_id) sensor_id, bucket, targets FROM sensors WHERE kind = 's3_key'),
+t AS (
+  SELECT DISTINCT sensor_id,
+         CASE WHEN starts_with(x, 's3://') THEN NULLIF(split_part(substr(x, 6), '/', 1), '') ELSE bucket END AS tb,
+         CASE WHEN starts_with(x, 's3://')
+              THEN CASE WHEN contains(substr(x, 6), '/') THEN substr(substr(x, 6), strpos(substr(x, 6), '/') + 1) ELSE '' END
+              ELSE x END AS tk
+  FROM s, unnest(targets) AS u(x)
+),
+per AS (
+  SELECT t.sensor_id, COUNT(*) AS n_expected, COUNT(cur.key) AS n_found,
+         COUNT(*) FILTER (WHERE tb IS NULL OR tk IS NULL) AS n_bad
+  FROM t LEFT JOIN cur ON cur.bucket = t.tb AND cur.key = t.tk GROUP BY 1
+)
+SELECT s.sensor_id, CAST(COALESCE(n_expected, 0) AS INT) AS n_expected, CAST(COALESCE(n_found, 0) AS INT) AS n_found,
+       CASE WHEN targets IS NULL OR len(targets) = 0 OR n_bad > 0 THEN 'error'
+            WHEN n_found = n_expected THEN 'success' ELSE 'pending' END AS status
+FROM s LEFT JOIN per USING (sensor_id)
+"""

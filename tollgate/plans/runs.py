@@ -80,3 +80,45 @@ def pool_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     """The most task instances each scheduler pool ran at once, and when."""
     configure(spark)
     return R.pool_peak_concurrency(current_task_instances(spark, folder))
+
+_GATE_STATUS = """CASE WHEN n_failed > 0 THEN 'error' WHEN n > 0 AND n_allowed = n THEN 'success' ELSE 'pending' END"""
+
+EXTERNAL_TASK_GATES_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (sensor_id) * FROM sensors WHERE kind = 'external_task' AND external_task_id IS NOT NULL),
+cur AS (
+  SELECT dag_id, task_id, run_id, map_index, arg_max_null({{'state': state, 'ld': logical_date}}, (updated_at, ti_id)) AS c
+  FROM task_instances GROUP BY 1, 2, 3, 4
+),
+t AS (
+  SELECT sensor_id, logical_date - to_seconds(COALESCE(execution_delta_s, 0)) AS target_date, external_dag_id,
+         external_task_id, COALESCE(allowed_states, ['success']) AS allowed, COALESCE(failed_states, []::VARCHAR[]) AS failed
+  FROM s
+),
+g AS (
+  SELECT t.sensor_id, t.target_date, COUNT(cur.dag_id) AS n,
+         COUNT(cur.dag_id) FILTER (WHERE list_contains(t.allowed, cur.c.state)) AS n_allowed,
+         COUNT(cur.dag_id) FILTER (WHERE list_contains(t.failed, cur.c.state)) AS n_failed
+  FROM t LEFT JOIN cur
+    ON cur.dag_id = t.external_dag_id AND cur.task_id = t.external_task_id AND cur.c.ld = t.target_date
+  GROUP BY 1, 2
+)
+SELECT sensor_id, target_date, n AS n_instances, n_allowed, n_failed, {_GATE_STATUS} AS status FROM g
+"""
+
+EXTERNAL_DAG_GATES_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (sensor_id) * FROM sensors WHERE kind = 'external_task' AND external_task_id IS NULL),
+r AS (SELECT DISTINCT * FROM dag_runs),
+t AS (
+  SELECT sensor_id, logical_date - to_seconds(COALESCE(execution_delta_s, 0)) AS target_date, external_dag_id,
+         COALESCE(allowed_states, ['success']) AS allowed, COALESCE(failed_states, []::VARCHAR[]) AS failed
+  FROM s
+),
+g AS (
+  SELECT t.sensor_id, t.target_date, COUNT(r.dag_id) AS n,
+         COUNT(r.dag_id) FILTER (WHERE list_contains(t.allowed, r.state)) AS n_allowed,
+         COUNT(r.dag_id) FILTER (WHERE list_contains(t.failed, r.state)) AS n_failed
+  FROM t LEFT JOIN r ON r.dag_id = t.external_dag_id AND r.logical_date = t.target_date
+  GROUP BY 1, 2
+)
+SELECT sensor_id, target_date, n AS n_runs, n_allowed, n_failed, {_GATE_STATUS} AS status FROM g
+"""
