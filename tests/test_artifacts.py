@@ -26,3 +26,18 @@ def test_json_artifacts_round_trip(spark, sf001, tmp_path):
     back = A.artifact_json_roundtrip(spark, sf001, str(tmp_path / "j"))
     assert [f.dataType for f in back.schema.fields[1:]] == [f.dataType for f in runs.schema.fields]
     assert _rows(back.drop("artifact_path")) == _rows(runs)
+
+
+def test_listing_sees_marker_hidden_and_empty_files(spark, tmp_path):
+    from tollgate.sources.listing import list_objects
+
+    # a small tree made up for the test
+    files = {"a.txt": b"abc", "_SUCCESS": b"", ".hidden": b"x", "d/e/f.bin": b"1234", "d/_tmp": b"", "g/h": b"hh"}
+    for rel, body in files.items():
+        p = tmp_path / "root" / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(body)
+    (tmp_path / "root" / "empty_dir").mkdir()
+    roots = spark.createDataFrame([(str(tmp_path / "root"),)], "root STRING")
+    got = {r.path: r.size for r in list_objects(roots).collect()}
+    assert got == {k: len(v) for k, v in files.items()}

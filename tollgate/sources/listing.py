@@ -1,8 +1,8 @@
 """Listing files under a table of root folders, on the executors.
 
 Spark's ``binaryFile`` source skips names starting with ``_`` or ``.`` and empty files, so
-markers such as ``_SUCCESS`` would be missed. Each root is listed by a task with the cluster's
-file system through ``pyarrow.fs``; the roots table is spread over tasks, one root per call.
+markers such as ``_SUCCESS`` would be missed. Roots are listed by tasks with the cluster's
+file system through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
@@ -13,33 +13,66 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Python workers run the lister without the package installed: ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING_SCHEMA = "root STRING, path STRING, size BIGINT, modified_at TIMESTAMP"
+LEVEL_SCHEMA = "root STRING, path STRING, is_dir BOOLEAN, size BIGINT, modified_at TIMESTAMP"
 
 
-def _list(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _frame(rows: list, columns: list[str]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=columns)
+    out["modified_at"] = pd.to_datetime(out["modified_at"], utc=True)
+    return out
+
+
+def _children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Immediate children of each root: files and sub-folders."""
     import pyarrow.fs as pafs
 
     for pdf in batches:
+        rows = []
         for root in pdf["root"]:
             fs, base = pafs.FileSystem.from_uri(root)
             base = base.rstrip("/")
-            rows = []
-            for info in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
-                if info.type == pafs.FileType.File:
-                    rows.append((root, info.path[len(base) + 1:], info.size, info.mtime))
+            for info in fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True)):
+                is_dir = info.type == pafs.FileType.Directory
+                if is_dir or info.type == pafs.FileType.File:
+                    rows.append((root, info.path[len(base) + 1:], is_dir, None if is_dir else info.size, info.mtime))
+        if rows:
+            yield _frame(rows, ["root", "path", "is_dir", "size", "modified_at"])
+
+
+def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every file beneath each sub-folder, with its path relative to the root."""
+    import pyarrow.fs as pafs
+
+    for pdf in batches:
+        for root, folder in zip(pdf["root"], pdf["path"]):
+            fs, base = pafs.FileSystem.from_uri(root)
+            base = base.rstrip("/")
+            rows = [
+                (root, info.path[len(base) + 1:], info.size, info.mtime)
+                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True))
+                if info.type == pafs.FileType.File
+            ]
             if rows:
-                out = pd.DataFrame(rows, columns=["root", "path", "size", "modified_at"])
-                out["modified_at"] = pd.to_datetime(out["modified_at"], utc=True)
-                yield out
+                yield _frame(rows, ["root", "path", "size", "modified_at"])
 
 
-def list_objects(roots: DataFrame) -> DataFrame:
+def list_objects(roots: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Every file beneath each ``root``: path relative to the root with ``/`` separators, size
     in bytes and modification time. Empty, hidden and marker files are included; folders are
-    not rows."""
-    n = max(1, min(roots.rdd.getNumPartitions(), 1024))
-    return roots.select("root").repartition(n, "root").mapInPandas(_list, LISTING_SCHEMA)
+    not rows.
+
+    Each root's immediate children are listed first; its sub-folders are then walked in
+    parallel, one call per sub-folder, so a large tree is spread over many tasks.
+    """
+    spark = roots.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    top = roots.select("root").repartition(n, "root").mapInPandas(_children, LEVEL_SCHEMA)
+    files = top.filter(~F.col("is_dir")).select("root", "path", "size", "modified_at")
+    folders = top.filter(F.col("is_dir")).select("root", "path").repartition(n, "root", "path")
+    return files.unionByName(folders.mapInPandas(_walk, LISTING_SCHEMA))
