@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows
 
-from tollgate.plans import jobs, objects, partitions, runs, store, tables
+from tollgate.plans import jobs, objects, partitions, runs, sessions, store, tables
 
 CASES = [
     (runs.task_retry_report, runs.RETRY_REPORT_SQL),
@@ -27,6 +27,7 @@ CASES = [
     (runs.external_task_gates, runs.EXTERNAL_TASK_GATES_SQL),
     (runs.external_dag_gates, runs.EXTERNAL_DAG_GATES_SQL),
     (objects.key_gates, objects.KEY_GATES_SQL),
+    (sessions.upload_sessions, sessions.UPLOAD_SESSIONS_SQL),
 ]
 
 

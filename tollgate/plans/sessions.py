@@ -42,3 +42,53 @@ def upload_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Upload-session sensors: when each folder's key set has stopped changing."""
     configure(spark)
     return S.upload_gates(sensors_of_kind(spark, folder, "upload_session"), normalized_events(spark, folder), AS_OF)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+
+UPLOAD_SESSIONS_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, event_time, bucket, key, regexp_extract(key, '(?s)^(.*/)', 1) AS scope,
+         CASE WHEN starts_with(event_name, 'ObjectCreated:') THEN 'put'
+              WHEN starts_with(event_name, 'ObjectRemoved:') THEN 'delete' END AS op,
+         size, sequencer
+  FROM object_events WHERE event_time IS NOT NULL AND bucket IS NOT NULL AND key IS NOT NULL
+),
+k AS (
+  SELECT *, COALESCE(lag(op) OVER (PARTITION BY bucket, scope, key ORDER BY event_time, sequencer, event_id) = 'put',
+                     FALSE) AS was
+  FROM e WHERE op IS NOT NULL
+),
+ch AS (
+  SELECT * FROM (
+    SELECT *, CASE WHEN op = 'put' AND NOT was THEN 1 WHEN op = 'delete' AND was THEN -1 END AS delta FROM k
+  ) WHERE delta IS NOT NULL
+),
+g AS (
+  SELECT *,
+         CASE WHEN lag(event_time) OVER (PARTITION BY bucket, scope ORDER BY event_time, sequencer, event_id) IS NULL
+                OR date_diff('microsecond',
+                             lag(event_time) OVER (PARTITION BY bucket, scope ORDER BY event_time, sequencer, event_id),
+                             event_time) > 3600000000
+              THEN 1 ELSE 0 END AS nw,
+         SUM(delta) OVER (PARTITION BY bucket, scope ORDER BY event_time, sequencer, event_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_after
+  FROM ch
+),
+s AS (
+  SELECT *, SUM(nw) OVER (PARTITION BY bucket, scope ORDER BY event_time, sequencer, event_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM g
+),
+agg AS (
+  SELECT bucket, scope, CAST(session_no AS INT) AS session_no, MIN(event_time) AS started_at,
+         MAX(event_time) AS last_change_at, COUNT(*) AS n_changes,
+         arg_max(n_after, (event_time, sequencer, event_id)) AS n_objects
+  FROM s GROUP BY 1, 2, 3
+)
+SELECT bucket, scope, session_no, started_at, last_change_at, last_change_at + INTERVAL 3600 SECOND AS ends_at,
+       n_changes, n_objects,
+       CASE WHEN last_change_at + INTERVAL 3600 SECOND > TIMESTAMPTZ '2026-03-29 00:00:00+00' THEN 'pending'
+            WHEN n_objects >= 1 THEN 'success' ELSE 'error' END AS status
+FROM agg
+"""
