@@ -28,6 +28,8 @@ CASES = [
     (runs.external_dag_gates, runs.EXTERNAL_DAG_GATES_SQL),
     (objects.key_gates, objects.KEY_GATES_SQL),
     (sessions.upload_sessions, sessions.UPLOAD_SESSIONS_SQL),
+    (partitions.partition_gaps, partitions.PARTITION_GAPS_SQL),
+    (partitions.named_partition_gates, partitions.NAMED_PARTITION_GATES_SQL),
 ]
 
 

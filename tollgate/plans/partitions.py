@@ -59,3 +59,55 @@ SELECT sensor_id,
             THEN 'success' ELSE 'pending' END AS status
 FROM p
 """
+
+PARTITION_GAPS_SQL = r"""
+WITH p AS (SELECT DISTINCT * FROM metastore_partitions),
+seg AS (SELECT db_name, table_name, unnest(string_split(partition_name, '/')) AS s FROM p),
+kv AS (
+  SELECT db_name, table_name, split_part(s, '=', 1) AS k,
+         CASE WHEN contains(s, '=') THEN substr(s, strpos(s, '=') + 1) END AS v
+  FROM seg
+),
+days AS (
+  SELECT DISTINCT db_name, table_name, TRY_CAST(v AS DATE) AS day FROM kv
+  WHERE k IN ('ds', 'dt') AND regexp_matches(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(v AS DATE) IS NOT NULL
+),
+span AS (SELECT db_name, table_name, MIN(day) AS lo, MAX(day) AS hi FROM days GROUP BY 1, 2),
+every AS (
+  SELECT db_name, table_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span
+)
+SELECT e.db_name, e.table_name, e.day AS missing_day
+FROM every e ANTI JOIN days d ON d.db_name = e.db_name AND d.table_name = e.table_name AND d.day = e.day
+"""
+
+NAMED_PARTITION_GATES_SQL = r"""
+WITH s AS (SELECT DISTINCT ON (sensor_id) sensor_id, targets FROM sensors WHERE kind = 'named_partition'),
+n AS (SELECT DISTINCT sensor_id, x AS name FROM s, unnest(targets) AS u(x)),
+t AS (
+  SELECT sensor_id, name, name IS NULL OR strpos(name, '/') = 0 AS malformed,
+         split_part(name, '/', 1) AS table_part, substr(name, strpos(name, '/') + 1) AS part
+  FROM n
+),
+q AS (
+  SELECT sensor_id, name, malformed,
+         CASE WHEN contains(table_part, '.') THEN split_part(table_part, '.', 1) ELSE 'default' END AS db,
+         CASE WHEN contains(table_part, '.') THEN substr(table_part, strpos(table_part, '.') + 1) ELSE table_part END AS tbl,
+         array_to_string(list_transform(string_split(part, '/'),
+                         lambda seg: regexp_replace(seg, '^([^=]*)=''(.*)''$', '\1=\2')), '/') AS pname
+  FROM t
+),
+h AS (
+  SELECT q.*, EXISTS (SELECT 1 FROM metastore_partitions m
+                      WHERE m.db_name = q.db AND m.table_name = q.tbl AND m.partition_name = q.pname) AS present
+  FROM q
+),
+per AS (
+  SELECT sensor_id, COUNT(*) AS n_names, COUNT(*) FILTER (WHERE present AND NOT malformed) AS n_present,
+         bool_or(malformed) AS bad
+  FROM h GROUP BY 1
+)
+SELECT s.sensor_id, CAST(COALESCE(n_names, 0) AS INT) AS n_names, CAST(COALESCE(n_present, 0) AS INT) AS n_present,
+       CASE WHEN targets IS NULL OR len(targets) = 0 OR COALESCE(bad, FALSE) THEN 'error'
+            WHEN n_present = n_names THEN 'success' ELSE 'pending' END AS status
+FROM s LEFT JOIN per USING (sensor_id)
+"""
