@@ -30,6 +30,7 @@ CASES = [
     (sessions.upload_sessions, sessions.UPLOAD_SESSIONS_SQL),
     (partitions.partition_gaps, partitions.PARTITION_GAPS_SQL),
     (partitions.named_partition_gates, partitions.NAMED_PARTITION_GATES_SQL),
+    (objects.prefix_gates, objects.PREFIX_GATES_SQL),
 ]
 
 

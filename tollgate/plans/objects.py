@@ -178,3 +178,24 @@ SELECT s.sensor_id, CAST(COALESCE(n_expected, 0) AS INT) AS n_expected, CAST(COA
             WHEN n_found = n_expected THEN 'success' ELSE 'pending' END AS status
 FROM s LEFT JOIN per USING (sensor_id)
 """
+
+PREFIX_GATES_SQL = f"""
+WITH {_LATEST_LISTING},
+cur AS (SELECT DISTINCT o.bucket, o.key FROM object_listing o JOIN latest l USING (listing_id)),
+s AS (SELECT DISTINCT ON (sensor_id) sensor_id, bucket, targets FROM sensors WHERE kind = 'prefix'),
+t AS (
+  SELECT DISTINCT sensor_id, bucket, x AS prefix FROM s, unnest(targets) AS u(x)
+  WHERE x IS NOT NULL AND bucket IS NOT NULL
+),
+m AS (SELECT t.sensor_id, t.prefix, c.key FROM t JOIN cur c ON c.bucket = t.bucket AND starts_with(c.key, t.prefix)),
+per_t AS (
+  SELECT t.sensor_id, t.prefix, COUNT(m.key) AS n
+  FROM t LEFT JOIN m ON m.sensor_id = t.sensor_id AND m.prefix = t.prefix GROUP BY 1, 2
+),
+keys AS (SELECT sensor_id, COUNT(DISTINCT key) AS n_matches FROM m GROUP BY 1),
+least_t AS (SELECT sensor_id, MIN(n) AS least FROM per_t GROUP BY 1)
+SELECT s.sensor_id, COALESCE(n_matches, 0) AS n_matches,
+       CASE WHEN targets IS NULL OR len(targets) = 0 OR bucket IS NULL THEN 'error'
+            WHEN least > 0 THEN 'success' ELSE 'pending' END AS status
+FROM s LEFT JOIN keys USING (sensor_id) LEFT JOIN least_t USING (sensor_id)
+"""
