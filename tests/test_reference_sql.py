@@ -31,6 +31,7 @@ CASES = [
     (partitions.partition_gaps, partitions.PARTITION_GAPS_SQL),
     (partitions.named_partition_gates, partitions.NAMED_PARTITION_GATES_SQL),
     (objects.prefix_gates, objects.PREFIX_GATES_SQL),
+    (objects.update_gates, objects.UPDATE_GATES_SQL),
 ]
 
 

@@ -199,3 +199,20 @@ SELECT s.sensor_id, COALESCE(n_matches, 0) AS n_matches,
             WHEN least > 0 THEN 'success' ELSE 'pending' END AS status
 FROM s LEFT JOIN keys USING (sensor_id) LEFT JOIN least_t USING (sensor_id)
 """
+
+UPDATE_GATES_SQL = f"""
+WITH {_LATEST_LISTING},
+rows_ AS (SELECT o.* FROM object_listing o JOIN latest l USING (listing_id)),
+cur AS (
+  SELECT bucket, key, arg_max_null(last_modified, (listed_at, listing_id)) AS last_modified FROM rows_ GROUP BY 1, 2
+),
+s AS (
+  SELECT DISTINCT ON (sensor_id) sensor_id, bucket, targets[1] AS key,
+         logical_date + to_seconds(schedule_interval_s) AS cutoff
+  FROM sensors WHERE kind = 'object_update'
+)
+SELECT s.sensor_id, s.cutoff, c.last_modified,
+       CASE WHEN s.bucket IS NULL OR s.key IS NULL OR c.last_modified IS NULL THEN 'error'
+            WHEN c.last_modified > s.cutoff THEN 'success' ELSE 'pending' END AS status
+FROM s LEFT JOIN cur c ON c.bucket = s.bucket AND c.key = s.key
+"""
