@@ -32,6 +32,7 @@ CASES = [
     (partitions.named_partition_gates, partitions.NAMED_PARTITION_GATES_SQL),
     (objects.prefix_gates, objects.PREFIX_GATES_SQL),
     (objects.update_gates, objects.UPDATE_GATES_SQL),
+    (objects.folder_gates, objects.FOLDER_GATES_SQL),
 ]
 
 

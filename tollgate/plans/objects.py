@@ -216,3 +216,26 @@ SELECT s.sensor_id, s.cutoff, c.last_modified,
             WHEN c.last_modified > s.cutoff THEN 'success' ELSE 'pending' END AS status
 FROM s LEFT JOIN cur c ON c.bucket = s.bucket AND c.key = s.key
 """
+
+FOLDER_GATES_SQL = f"""
+WITH {_LATEST_LISTING},
+cur AS (SELECT DISTINCT o.bucket, o.key FROM object_listing o JOIN latest l USING (listing_id)),
+s AS (
+  SELECT DISTINCT ON (sensor_id) sensor_id, bucket, targets, COALESCE(delimiter, '/') AS d
+  FROM sensors WHERE kind = 's3_prefix'
+),
+t AS (
+  SELECT DISTINCT sensor_id, bucket,
+         CASE WHEN length(d) > 0 AND suffix(x, d) THEN substr(x, 1, length(x) - length(d)) ELSE x END || d AS folder
+  FROM s, unnest(targets) AS u(x) WHERE x IS NOT NULL AND bucket IS NOT NULL
+),
+per_t AS (
+  SELECT t.sensor_id, t.folder, COUNT(c.key) AS n
+  FROM t LEFT JOIN cur c ON c.bucket = t.bucket AND starts_with(c.key, t.folder) GROUP BY 1, 2
+),
+least_t AS (SELECT sensor_id, MIN(n) AS least FROM per_t GROUP BY 1)
+SELECT s.sensor_id,
+       CASE WHEN targets IS NULL OR len(targets) = 0 OR bucket IS NULL THEN 'error'
+            WHEN least > 0 THEN 'success' ELSE 'pending' END AS status
+FROM s LEFT JOIN least_t USING (sensor_id)
+"""
