@@ -33,6 +33,7 @@ CASES = [
     (objects.prefix_gates, objects.PREFIX_GATES_SQL),
     (objects.update_gates, objects.UPDATE_GATES_SQL),
     (objects.folder_gates, objects.FOLDER_GATES_SQL),
+    (jobs.job_outcomes, jobs.JOB_OUTCOMES_SQL),
 ]
 
 
