@@ -13,6 +13,7 @@ import sys
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
@@ -76,14 +77,17 @@ class PerfectHash:
 
     @staticmethod
     def _hash(key: bytes) -> tuple[int, int, int]:
-        h = int.from_bytes(blake2b(key, digest_size=12).digest(), "little")
-        return h & 0xFFFFFFFF, h >> 32 & 0xFFFFFFFF, h >> 64
+        h = hash(key)  # stable within the process, which both builds and asks the table
+        return h & 0xFFFFF, h >> 20 & 0x3FFFFF, h >> 42 & 0x3FFFFF
 
     def get(self, key: bytes) -> int | None:
-        bucket, start, step = self._hash(key)
-        seed = self.seeds[bucket % len(self.seeds)]
-        slot = self.slots[-seed - 1 if seed < 0 else self._slot(start, step, seed)]
-        return slot[1] if slot and slot[0] == key else None
+        h = hash(key)
+        seed = self.seeds[(h & 0xFFFFF) % len(self.seeds)]
+        if seed < 0:
+            found = self.slots[-seed - 1]
+        else:
+            found = self.slots[((h >> 20 & 0x3FFFFF) + seed * (h >> 42 & 0x3FFFFF)) % 2147483647 % self.size]
+        return found[1] if found and found[0] == key else None
 
 
 class BytePairEncoder:
@@ -93,6 +97,7 @@ class BytePairEncoder:
         import regex
 
         self.words = regex.compile(pattern).findall
+        self.letters_are_words = pattern == SPLIT_PATTERN
         self.tokens = PerfectHash(ranks)
         self.bytes = [ranks[bytes([b])] for b in range(256)]
         self.base = max(ranks.values()) + 1
@@ -110,31 +115,45 @@ class BytePairEncoder:
 
     def merge(self, word: bytes) -> list[int]:
         """Merge bytes pair by pair, lowest rank first and leftmost among equals."""
-        get, base, n = self.merged.get, self.base, len(word)
-        ids = [self.bytes[b] for b in word]
-        ids.append(-base * base)  # beyond the last byte: no pair holds it
-        before, after = list(range(-1, n)), list(range(1, n + 2))
+        get, base, n, byte = self.merged.get, self.base, len(word), self.bytes
+        ids = [byte[b] for b in word]
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        # The rank of the pair that starts at each place; what the heap says otherwise is stale.
+        pairs = [get(a * base + b) for a, b in pairwise(ids)]
+        pairs.append(None)
         # One number orders by rank, then place.
-        heap = [r * n + i for i in range(n - 1) if (r := get(ids[i] * base + ids[i + 1])) is not None]
+        heap = [r * n + i for i, r in enumerate(pairs) if r is not None]
         heapify(heap)
         while heap:
             rank, i = divmod(heappop(heap), n)
-            j = after[i]
-            # An entry is stale once either half has been merged into something else.
-            if get(ids[i] * base + ids[j]) != rank:
+            if pairs[i] != rank:
                 continue
+            j = after[i]
+            ids[i], pairs[i], pairs[j] = rank, None, None
             after[i] = k = after[j]
-            before[k] = i
-            ids[i], ids[j] = rank, -base * base
-            if (r := get(rank * base + ids[k])) is not None:
-                heappush(heap, r * n + i)
-            if (h := before[i]) >= 0 and (r := get(ids[h] * base + rank)) is not None:
-                heappush(heap, r * n + h)
-        return [i for i in ids if i >= 0]
+            if k < n:
+                before[k] = i
+                pairs[i] = r = get(rank * base + ids[k])
+                if r is not None:
+                    heappush(heap, r * n + i)
+            if i:
+                h = before[i]
+                pairs[h] = r = get(ids[h] * base + rank)
+                if r is not None:
+                    heappush(heap, r * n + h)
+        merged, i = [], 0
+        while i < n:
+            merged.append(ids[i])
+            i = after[i]
+        return merged
 
     def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         for piece in pieces:
-            ids = [i for word in self.words(piece) for i in self.encode_word(word.encode())]
+            # Letters after a space are the usual case, and one word.
+            if self.letters_are_words and piece[:1] == " " and piece[1:].isalpha():
+                ids = self.encode_word(piece.encode())
+            else:
+                ids = [i for word in self.words(piece) for i in self.encode_word(word.encode())]
             yield pack(f"<{len(ids)}I", *ids)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import bpe, mixing, secrets, token_files, urls
+from tollgate.llm import bpe, credentials, mixing, near_text, quality, token_files, urls
 from tollgate.session import configure, work_dir
 from tollgate.sources.tables import load
 
@@ -65,7 +65,7 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Count and locate credentials in every document, and mark those that look live."""
     configure(spark)
-    spans = secrets.scan(load(spark, folder, "documents"))
+    spans = credentials.scan(load(spark, folder, "documents"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -73,8 +73,23 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def joined(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = F.filter("spans", lambda s: s["kind"] != secrets.LIVE)
+    base = F.filter("spans", lambda s: s["kind"] != credentials.LIVE)
     return spans.select(
-        "doc_id", *[count(kind) for kind in [*secrets.KINDS, secrets.LIVE]],
+        "doc_id", *[count(kind) for kind in [*credentials.KINDS, credentials.LIVE]],
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
     )
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model taught by heuristics on the same documents."""
+    configure(spark)
+    docs = load(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.fit(docs).score(docs)
+    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicate texts of every document, and whether it is the one to keep."""
+    configure(spark)
+    classes = near_text.near_duplicates(load(spark, folder, "documents"))
+    return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))

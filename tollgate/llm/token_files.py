@@ -62,7 +62,7 @@ class PieceEncoder:
             self.n_bytes[i] = len(token)  # the alphabet has one character for each byte
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
-        joined = [n for n, p in enumerate(pieces) if p[0] == " " and not p[-1].isspace()]
+        joined = [n for n, p in enumerate(pieces) if p[:1] == " " and not p[-1].isspace()]
         alone = sorted(set(range(len(pieces))).difference(joined))
         groups = [joined[i : i + self.JOINED] for i in range(0, len(joined), self.JOINED)] + [[n] for n in alone]
         encodings = self.tokenizer.encode_batch_fast(
