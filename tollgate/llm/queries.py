@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import bpe, credentials, mixing, near_text, quality, token_files, urls
+from tollgate.llm import (
+    bpe, credentials, mixing, multi_index, near_text, near_vectors, quality, repeats, token_files, urls,
+)
 from tollgate.session import configure, work_dir
 from tollgate.sources.tables import load
 
@@ -93,3 +95,28 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     classes = near_text.near_duplicates(load(spark, folder, "documents"))
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    configure(spark)
+    vectors = load(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    index = multi_index.build(vectors)
+    if index is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return multi_index.search(index, vectors.filter(F.col("id") % 50 == 0)).withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of nearly equal vectors with the same label, and which one to keep."""
+    configure(spark)
+    vectors = load(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    linked = near_vectors.near_vectors(vectors)
+    return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one already has, and a digest of the rest."""
+    configure(spark)
+    cut = repeats.remove_repeats(load(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
