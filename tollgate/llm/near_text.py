@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -203,8 +202,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     least ``doc_id``. Equal texts are one text from the start, so thousands of copies cost no
     more than one. Null texts count as empty, and texts without words are only equal to
     themselves. In a band that many texts share, all are compared with the most central one,
-    which shares bands with the most texts; those unlike it choose again among themselves, until
-    none is left. So a group takes as many steps as it has families, never all its pairs.
+    which shares bands with the most texts; those unlike it choose two centers among themselves,
+    then four, until none is left. So the steps grow with the logarithm of a band's families, and
+    a family of near copies is never compared pair by pair.
     """
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
     sampler = WeightedSampler(inverse_frequencies(texts.select("text")))
@@ -220,29 +220,26 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         texts.select(_digest(F.col("text")).alias("digest"), "text").groupBy("digest").agg(F.any_value("text").alias("text"))
         .join(central.select("digest"), "digest", "left_semi").checkpoint()
     )
-    compared: list[DataFrame] = []
-    while True:
-        center = left.groupBy("key").agg(F.max(F.struct("shares", "digest")).alias("c")).select("key", F.col("c.digest").alias("src"))
-        tried = left.join(center, "key").filter("digest != src").checkpoint()
-        pairs = tried.select("src", F.col("digest").alias("dst")).distinct()
-        for old in compared:
-            pairs = pairs.join(old, ["src", "dst"], "left_anti")
-        if tried.isEmpty():
-            break
+    done = docs.sparkSession.createDataFrame([], "src binary, dst binary, similarity double")
+    step = 0
+    while not left.isEmpty():
+        salt = F.pmod(F.xxhash64("digest"), F.lit(1 << step))
+        center = left.groupBy("key", salt.alias("salt")).agg(F.max(F.struct("shares", "digest")).alias("c"))
+        tried = left.join(center.select("key", F.col("c.digest").alias("center")), "key").select(
+            "key", "digest", F.least("digest", "center").alias("src"), F.greatest("digest", "center").alias("dst")
+        ).checkpoint()
+        pairs = tried.filter("src != dst").select("src", "dst").distinct().join(done, ["src", "dst"], "left_anti")
         both = pairs.join(kept.select(F.col("digest").alias("src"), F.col("text").alias("a")), "src").join(
             kept.select(F.col("digest").alias("dst"), F.col("text").alias("b")), "dst"
         )
-        found = both.select("src", "dst", "a", "b").mapInArrow(_similar(sampler), "src binary, dst binary, similarity double").checkpoint()
-        compared.append(found)
-        linked = reduce(DataFrame.unionByName, compared).filter(F.col("similarity") >= similarity)
-        linked = linked.select("src", F.col("dst").alias("digest"))
-        left = tried.join(linked, ["src", "digest"], "left_anti").select("key", "digest", "shares").checkpoint()
-    if compared:
-        links = reduce(DataFrame.unionByName, compared).filter(F.col("similarity") >= similarity).select("src", "dst")
-        parts = connected_components(links)
-        rows = rows.join(parts, F.col("digest") == F.col("node"), "left")
-    else:
-        rows = rows.withColumn("component", F.lit(None).cast("binary"))
+        found = both.select("src", "dst", "a", "b").mapInArrow(_similar(sampler), "src binary, dst binary, similarity double")
+        done = done.unionByName(found).checkpoint()
+        linked = done.filter(F.col("similarity") >= similarity).select("src", "dst", F.lit(True).alias("linked"))
+        settled = tried.join(linked, ["src", "dst"], "left").filter("src = dst or linked").select("key", "digest").distinct()
+        left = left.join(settled, ["key", "digest"], "left_anti").checkpoint()
+        step += 1
+    parts = connected_components(done.filter(F.col("similarity") >= similarity).select("src", "dst"))
+    rows = rows.join(parts, F.col("digest") == F.col("node"), "left")
     classes = rows.withColumn("component", F.coalesce("component", "digest")).select("doc_id", "digest", "component")
     least = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return classes.join(least, "component").select("doc_id", "class_id", "digest")
