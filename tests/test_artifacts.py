@@ -41,3 +41,15 @@ def test_listing_sees_marker_hidden_and_empty_files(spark, tmp_path):
     roots = spark.createDataFrame([(str(tmp_path / "root"),)], "root STRING")
     got = {r.path: r.size for r in list_objects(roots).collect()}
     assert got == {k: len(v) for k, v in files.items()}
+
+
+def test_every_part_of_an_artifact_is_written(spark, sf001, tmp_path):
+    """The write spans several partitions here, and each of them must run."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    runs = load(spark, sf001, "dag_runs")
+    try:
+        spark.conf.set(setting, "false")
+        for name, job in (("p", A.artifact_parquet_roundtrip), ("j", A.artifact_json_roundtrip)):
+            assert job(spark, sf001, str(tmp_path / name)).count() == runs.count()
+    finally:
+        spark.conf.set(setting, "true")

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 import pytest
-from conftest import assert_same_rows
+from duckdb_comparison import assert_same_rows
 from pyspark.sql import types as T
 
 from tollgate.operators import checks

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from duckdb_comparison import assert_same_rows
 
 from tollgate.plans import jobs, objects, partitions, runs, sessions, store, tables
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame) -> DataFrame:
     """All pairs ``(up, down)`` where ``up`` reaches ``down`` by one or more edges, with the least
     number of edges as ``hops``. Pairs of a node with itself are dropped.
 
@@ -23,7 +23,7 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     levels = [frontier]
     seen = frontier.select("up", "down")
     hops = 1
-    while hops < max_rounds:
+    while True:
         nxt = (
             frontier.select("up", F.col("down").alias("mid"))
             .join(step, "mid")

@@ -167,25 +167,16 @@ def prefix_freshness(listing: DataFrame) -> DataFrame:
     return out.withColumn("age_s", age.cast("double"))
 
 
-def distinct_keys_approx(events: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def distinct_keys_approx(events: DataFrame, log_size: int = 14) -> DataFrame:
     """Events and an estimate of distinct keys per bucket.
 
-    A HyperLogLog++ sketch per bucket merges map-side, so no key set ever moves whole. Buckets
-    whose estimate is small are recounted exactly from their own rows, which are few; adaptive
-    execution broadcasts the list of such buckets only when its measured size is small.
+    One sketch of ``2 ** log_size`` registers per bucket merges before the shuffle, so no key set
+    ever moves whole. Its relative error is about ``1.04 / sqrt(2 ** log_size)``, and less for
+    few keys.
     """
-    est = events.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("key", rsd).alias("approx_keys")
-    )
-    small = est.filter(F.col("approx_keys") < exact_below).select("bucket")
-    exact = (
-        events.filter(F.col("key").isNotNull())
-        .join(small, "bucket", "left_semi")
-        .groupBy("bucket")
-        .agg(F.count_distinct("key").alias("exact_keys"))
-    )
-    return est.join(exact, "bucket", "left").select(
-        "bucket", "n_events", F.coalesce(F.col("exact_keys"), F.col("approx_keys")).cast("long").alias("approx_keys")
+    return events.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("key", log_size)), F.lit(0)).alias("approx_keys"),
     )
 
 

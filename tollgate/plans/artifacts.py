@@ -18,7 +18,8 @@ def artifact_parquet_roundtrip(spark: SparkSession, folder: str, out: str | None
     configure(spark)
     root = out or work_dir(spark, "artifact_parquet")
     runs = load(spark, folder, "dag_runs")
-    A.write_artifacts(runs, root, A.artifact_path(F.col("dag_id"), TASK, RUN, "runs.parquet")).collect()
+    written = A.write_artifacts(runs, root, A.artifact_path(F.col("dag_id"), TASK, RUN, "runs.parquet"))
+    written.agg(F.sum("n_rows")).collect()  # every part is written; one row comes back
     return A.read_artifacts(spark, root, f"*/{TASK}/{RUN}/runs.parquet", schema("dag_runs"))
 
 
@@ -28,6 +29,7 @@ def artifact_json_roundtrip(spark: SparkSession, folder: str, out: str | None =
     root = out or work_dir(spark, "artifact_json")
     runs = load(spark, folder, "dag_runs")
     written = A.write_artifacts(runs, root, A.artifact_path(F.col("dag_id"), TASK, RUN, "runs.json.gz"), fmt="json")
-    first = written.select("artifact_path").first()
-    stored = A.stored_schema(spark, f"{root}/{first[0]}") if first else schema("dag_runs")
+    # The aggregate runs every part's write; taking a first row would stop after some of them.
+    any_path = written.agg(F.min("artifact_path")).first()[0]
+    stored = A.stored_schema(spark, f"{root}/{any_path}") if any_path else schema("dag_runs")
     return A.read_artifacts(spark, root, f"*/{TASK}/{RUN}/runs.json.gz", stored, fmt="json")

@@ -1,15 +1,15 @@
 """One job over every sensor: each kind's gate evaluated against its inputs, one verdict per
 sensor, written as a table partitioned by kind; plus the per-run rollup and timeout report.
 
-All gates are unioned into a single plan, so shared inputs (the current objects, the current
-task-instance state) are scanned and shuffled once and their exchanges reused.
+All gates are unioned into a single plan over shared inputs: the current objects and the current
+task-instance state are computed and stored once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.verdict import ERROR, SUCCESS
@@ -24,14 +24,25 @@ AS_OF = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
 VERDICT_DDL = "sensor_id BIGINT, dag_id STRING, task_id STRING, status STRING, kind STRING"
 
 
-def sensor_verdicts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """``sensor_id, dag_id, task_id, kind, status`` for every distinct sensor."""
+def _deadline() -> Column:
+    """A sensor's run start plus its timeout."""
+    secs = F.col("schedule_interval_s").cast("double") + F.col("timeout_s")
+    return F.col("logical_date") + F.make_dt_interval(secs=secs)
+
+
+def sensor_verdicts(spark: SparkSession, folder: str, as_of=AS_OF, due_by: dt.datetime | None = None) -> DataFrame:
+    """``sensor_id, dag_id, task_id, kind, status`` for every distinct sensor, or those due by a time.
+
+    The current objects and task instances are stored once, as most gates read them.
+    """
     sensors = load(spark, folder, "sensors").dropDuplicates(["sensor_id"])
+    if due_by is not None:
+        sensors = sensors.filter(_deadline() <= F.lit(due_by))
     listing = load(spark, folder, "object_listing")
-    current = O.current_objects(listing)
+    current = O.current_objects(listing).checkpoint()
     partitions = load(spark, folder, "metastore_partitions")
     catalog = load(spark, folder, "catalog_columns")
-    ti = R.current_task_instances(load(spark, folder, "task_instances"))
+    ti = R.current_task_instances(load(spark, folder, "task_instances")).checkpoint()
     runs = load(spark, folder, "dag_runs")
     events = S.normalize_object_events(load(spark, folder, "object_events"))[0]
 
@@ -69,7 +80,7 @@ def readiness_sweep(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or work_dir(spark, "readiness_sweep")
     v = sensor_verdicts(spark, folder).select("sensor_id", "dag_id", "task_id", "status", "kind")
     (
-        v.repartition("kind").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        v.repartitionByRange("kind", "sensor_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("kind").parquet(out)
     )
     return spark.read.schema(VERDICT_DDL).parquet(out).select("sensor_id", "dag_id", "task_id", "kind", "status")
@@ -96,9 +107,5 @@ def dag_readiness_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_timeouts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Sensors not yet successful whose deadline, run start plus timeout, has passed."""
     configure(spark)
-    v = sensor_verdicts(spark, folder, as_of)
-    secs = F.col("schedule_interval_s").cast("double") + F.col("timeout_s")
-    deadline = F.col("logical_date") + F.make_dt_interval(secs=secs)
-    return v.withColumn("deadline", deadline).filter(
-        (F.col("status") != SUCCESS) & (F.col("deadline") <= F.lit(as_of))
-    ).select("sensor_id", "dag_id", "task_id", "kind", "deadline", "status")
+    v = sensor_verdicts(spark, folder, as_of, due_by=as_of)
+    return v.withColumn("deadline", _deadline()).filter(F.col("status") != SUCCESS).select("sensor_id", "dag_id", "task_id", "kind", "deadline", "status")

@@ -44,22 +44,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or the checkpoint folder set by the caller.
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset, as
-    in a local test session, a fresh folder is made and registered as the checkpoint folder.
+    On a cluster one of them must name storage every executor can reach. Only a local master,
+    whose executors share the driver's disk, gets a fresh temporary folder when neither is set.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    key = id(context)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    key = id(spark.sparkContext)
     if key not in _fallback_root:
-        _fallback_root[key] = tempfile.mkdtemp(prefix="tollgate-")
-        spark.sparkContext.setCheckpointDir(_fallback_root[key] + "/checkpoints")
+        own = context.getCheckpointDir()
+        if own is None and context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        _fallback_root[key] = own or tempfile.mkdtemp(prefix="tollgate-")
+        if own is None:
+            context.setCheckpointDir(_fallback_root[key] + "/checkpoints")
     return _fallback_root[key]
 
 
