@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.llm.storing import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it reaches, for every node in ``links``.
@@ -17,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     are combined before each shuffle, so a node with very many links is no task of its own, and
     every step is checkpointed to the shared folder.
     """
-    edges = (
+    edges = checkpointed(
         links.filter("src is not null and dst is not null")
-        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct().checkpoint()
+        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct()
     )
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     stars = edges.filter("a != b")
@@ -32,11 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Each node's larger neighbours move to the least of its neighbours and itself.
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = least(both).select("a", F.least("a", "m").alias("m"))
-        large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().checkpoint()
+        large = checkpointed(both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         # Each node's smaller neighbours, and the node, move to the least of them.
         low = least(large)
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b")
-        stars = small.unionByName(low.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        stars = checkpointed(small.unionByName(low.select("a", F.col("m").alias("b"))).distinct())
         now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("a", "b") % 1000003)).first()
         if now == before:
             break

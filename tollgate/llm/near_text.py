@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.components import connected_components
+from tollgate.llm.storing import checkpointed, written
 
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -208,35 +209,38 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
     sampler = WeightedSampler(inverse_frequencies(texts.select("text")))
-    rows = texts.select("doc_id", _digest(F.col("text")).alias("digest"), "text").mapInArrow(
-        _band_rows(sampler), "doc_id long, digest binary, bands array<long>"
-    ).checkpoint()
+    rows = written(
+        texts.select("doc_id", _digest(F.col("text")).alias("digest"), "text")
+        .mapInArrow(_band_rows(sampler), "doc_id long, digest binary, bands array<long>"),
+        "text_bands",
+    )
     keys = rows.select("digest", F.explode("bands").alias("key")).filter("key != 0").distinct()
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = keys.join(shared, "key").checkpoint()
+    members = checkpointed(keys.join(shared, "key"))
     central = members.groupBy("digest").agg(F.sum("n").alias("shares"))
-    left = members.select("key", "digest").join(central, "digest").checkpoint()
-    kept = (
+    left = checkpointed(members.select("key", "digest").join(central, "digest"))
+    kept = written(
         texts.select(_digest(F.col("text")).alias("digest"), "text").groupBy("digest").agg(F.any_value("text").alias("text"))
-        .join(central.select("digest"), "digest", "left_semi").checkpoint()
+        .join(central.select("digest"), "digest", "left_semi"),
+        "shared_texts",
     )
     done = docs.sparkSession.createDataFrame([], "src binary, dst binary, similarity double")
     step = 0
     while not left.isEmpty():
         salt = F.pmod(F.xxhash64("digest"), F.lit(1 << step))
         center = left.groupBy("key", salt.alias("salt")).agg(F.max(F.struct("shares", "digest")).alias("c"))
-        tried = left.join(center.select("key", F.col("c.digest").alias("center")), "key").select(
+        tried = checkpointed(left.join(center.select("key", F.col("c.digest").alias("center")), "key").select(
             "key", "digest", F.least("digest", "center").alias("src"), F.greatest("digest", "center").alias("dst")
-        ).checkpoint()
+        ))
         pairs = tried.filter("src != dst").select("src", "dst").distinct().join(done, ["src", "dst"], "left_anti")
         both = pairs.join(kept.select(F.col("digest").alias("src"), F.col("text").alias("a")), "src").join(
             kept.select(F.col("digest").alias("dst"), F.col("text").alias("b")), "dst"
         )
         found = both.select("src", "dst", "a", "b").mapInArrow(_similar(sampler), "src binary, dst binary, similarity double")
-        done = done.unionByName(found).checkpoint()
+        done = checkpointed(done.unionByName(found))
         linked = done.filter(F.col("similarity") >= similarity).select("src", "dst", F.lit(True).alias("linked"))
         settled = tried.join(linked, ["src", "dst"], "left").filter("src = dst or linked").select("key", "digest").distinct()
-        left = left.join(settled, ["key", "digest"], "left_anti").checkpoint()
+        left = checkpointed(left.join(settled, ["key", "digest"], "left_anti"))
         step += 1
     parts = connected_components(done.filter(F.col("similarity") >= similarity).select("src", "dst"))
     rows = rows.join(parts, F.col("digest") == F.col("node"), "left")

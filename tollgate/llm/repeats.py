@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollgate.llm.storing import written
+
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -174,7 +176,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = shared.groupBy("doc_id").agg(F.collect_list("lead").alias("leads"))
     suffixes = known.join(wanted, "doc_id").select("doc_id", "mark", "text", "leads").mapInArrow(
         _suffixes, "lead long, doc_id long, mark long, at long, bytes binary"
-    ).checkpoint()
+    )
+    suffixes = written(suffixes, "suffixes")
     spans = suffixes.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(
         _sorted_parts, "doc_id long, mark long, start long, end long"
     )
