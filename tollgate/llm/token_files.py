@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tollgate.llm.pieces import encode_texts, worker_state
 
@@ -149,7 +150,7 @@ def with_starts(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     return rows.join(starts, "file").withColumn("start", F.col("before") + F.col("place")).drop("before")
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """The unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     values, ends = np.asarray(ids.values, dtype="<i4"), np.asarray(ids.offsets)
