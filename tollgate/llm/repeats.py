@@ -5,12 +5,14 @@ write each byte ``LENGTH`` times, so suffixes are sorted only from anchors: in e
 ``LENGTH`` bytes the place whose next ``LEAD`` bytes hash lowest. Equal runs have equal anchors,
 wherever they stand. Suffixes whose leading bytes occur in one document only are left out; the
 others are range-partitioned by those bytes with sampled splitters, and sorted within each part.
+Of equal texts only the one with the smallest id takes part; the others are covered whole. Texts
+are shuffled once, by id, and every step reads them from that shuffle.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.llm.storing import written
-
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTH = 50
 LEAD = 20
+SAMPLED_DOCUMENTS = 2_000  # about so many documents place the splitters
 CHUNK = 1 << 18  # bytes that are hashed at once, so that arrays stay in the processor's cache
 
 _BASE = 0x9E3779B97F4A7C15
@@ -81,18 +82,34 @@ def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))], names=["lead", "doc_id"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around every shared anchor that its runs cover."""
-    for batch in batches:
-        rows = []
-        for doc_id, mark, text, shared in zip(*batch.columns, strict=True):
-            text = text.as_py()
-            keys, first, last = anchors(text)
-            for i in np.flatnonzero(np.isin(keys.view(np.int64), np.asarray(shared.values))):
-                rows.append((keys[i].view(np.int64), doc_id.as_py(), mark.as_py(), first[i], text[first[i] : last[i] + LENGTH]))
-        columns = zip(*rows, strict=True) if rows else [[]] * 5
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["lead", "doc_id", "mark", "at", "bytes"])
+def _suffix_rows(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The bytes around every shared anchor that its runs cover, and the part they belong to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, mark, text, shared in zip(*batch.columns, strict=True):
+                text, doc_id, mark = text.as_py(), doc_id.as_py(), mark.as_py()
+                keys, first, last = anchors(text)
+                keys = keys.view(np.int64)
+                chosen = np.flatnonzero(np.isin(keys, np.asarray(shared.values)))
+                places = zip(keys[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist(), strict=True)
+                rows += [(lead, doc_id, mark, start, text[start : end + LENGTH]) for lead, start, end in places]
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            part = np.searchsorted(splitters, columns[0].to_numpy(), "right")
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *columns], names=["part", "lead", "doc_id", "mark", "at", "bytes"])
+
+    return run
+
+
+def _splitters(texts: DataFrame, parts: int) -> np.ndarray:
+    """Leads that cut those of a sample of documents into ``parts`` of about equal size."""
+    share = min(1.0, SAMPLED_DOCUMENTS / max(1, texts.count()))
+    chosen = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= share * (1 << 30))
+    leads = np.sort(chosen.select("doc_id", "text").mapInArrow(_leads, "lead long, doc_id long").select("lead").toArrow().column(0).to_numpy())
+    return leads[np.arange(1, parts) * len(leads) // parts] if len(leads) else leads
 
 
 def _covered(rows: pa.Table) -> pa.RecordBatch:
@@ -144,9 +161,9 @@ def _sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-            text, kept, at, merged = text.as_py(), [], 0, []
-            for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+        for doc_id, mark, text, spans in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+            kept, at, merged = [], 0, []
+            for start, end in sorted((s["start"], s["end"]) for s in spans or [] if s["mark"] == mark):
                 if merged and start <= merged[-1][1]:
                     merged[-1][1] = max(end, merged[-1][1])
                 else:
@@ -170,18 +187,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).withColumn("mark", F.xxhash64("text"))
     known = texts.filter("doc_id is not null")
-    leads = known.select("doc_id", "text").mapInArrow(_leads, "lead long, doc_id long")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splitters = _splitters(known, parts)
+
+    # Which texts are copies of one with a smaller id.
+    digests = known.select("doc_id", "mark", F.octet_length("text").cast("long").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = digests.join(firsts, "digest").filter((F.col("doc_id") > F.col("first")) & (F.col("end") >= LENGTH))
+    copies = copies.select("doc_id", "mark", F.lit(0).cast("long").alias("start"), "end")
+
+    by_id = known.repartition("doc_id")
+    originals = by_id.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
+    leads = originals.select("doc_id", "text", "mark").mapInArrow(_leads, "lead long, doc_id long")
     group = Window.partitionBy("lead")
     shared = leads.withColumn("low", F.min("doc_id").over(group)).withColumn("high", F.max("doc_id").over(group)).filter("low < high")
     wanted = shared.groupBy("doc_id").agg(F.collect_list("lead").alias("leads"))
-    suffixes = known.join(wanted, "doc_id").select("doc_id", "mark", "text", "leads").mapInArrow(
-        _suffixes, "lead long, doc_id long, mark long, at long, bytes binary"
+    suffixes = by_id.join(wanted, "doc_id").select("doc_id", "mark", "text", "leads").mapInArrow(
+        _suffix_rows(splitters), "part int, lead long, doc_id long, mark long, at long, bytes binary"
     )
-    suffixes = written(suffixes, "suffixes")
-    spans = suffixes.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(
+    spans = suffixes.repartitionById(parts, "part").drop("part").sortWithinPartitions("lead").mapInArrow(
         _sorted_parts, "doc_id long, mark long, start long, end long"
     )
-    by_doc = spans.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(by_doc, ["doc_id", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(
+    by_doc = spans.unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("spans"))
+    covered = by_id.join(by_doc, "doc_id", "left").select("doc_id", "mark", "text", "spans")
+    unnamed = texts.filter("doc_id is null").select("doc_id", "mark", "text", F.lit(None).cast(covered.schema["spans"].dataType).alias("spans"))
+    return covered.unionByName(unnamed).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
