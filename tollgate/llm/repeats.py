@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTH = 50
-LEAD = 20
+LEAD = 16
 SAMPLED_DOCUMENTS = 2_000  # about so many documents place the splitters
 CHUNK = 1 << 18  # bytes that are hashed at once, so that arrays stay in the processor's cache
 
@@ -41,7 +41,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     parts, step = [], CHUNK
     for at in range(0, len(text) - LENGTH + 1, step):
         data = np.frombuffer(text, np.uint8, min(step + LENGTH - 1, len(text) - at), at).astype(np.uint64)
-        # Hash of LEAD bytes from hashes of 16 and 4, each doubled from the half before.
+        # Hash of LEAD bytes from hashes of its binary parts, each doubled from the half before.
         sums, width, power, by_width = data + np.uint64(1), 1, _BASE, {}
         while width <= LEAD:
             by_width[width] = (sums, power)
@@ -96,7 +96,7 @@ def _suffix_rows(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
                 places = zip(keys[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist(), strict=True)
                 rows += [(lead, doc_id, mark, start, text[start : end + LENGTH]) for lead, start, end in places]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
             columns = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             part = np.searchsorted(splitters, columns[0].to_numpy(), "right")
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *columns], names=["part", "lead", "doc_id", "mark", "at", "bytes"])
@@ -185,7 +185,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     remaining bytes, which may cut a character. Documents with a null id are returned whole and
     take nothing from others. Rows with the same id never take from each other.
     """
-    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).withColumn("mark", F.xxhash64("text"))
+    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).withColumn("mark", F.hash("text"))
     known = texts.filter("doc_id is not null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splitters = _splitters(known, parts)
@@ -203,10 +203,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = leads.withColumn("low", F.min("doc_id").over(group)).withColumn("high", F.max("doc_id").over(group)).filter("low < high")
     wanted = shared.groupBy("doc_id").agg(F.collect_list("lead").alias("leads"))
     suffixes = by_id.join(wanted, "doc_id").select("doc_id", "mark", "text", "leads").mapInArrow(
-        _suffix_rows(splitters), "part int, lead long, doc_id long, mark long, at long, bytes binary"
+        _suffix_rows(splitters), "part int, lead long, doc_id long, mark int, at long, bytes binary"
     )
     spans = suffixes.repartitionById(parts, "part").drop("part").sortWithinPartitions("lead").mapInArrow(
-        _sorted_parts, "doc_id long, mark long, start long, end long"
+        _sorted_parts, "doc_id long, mark int, start long, end long"
     )
     by_doc = spans.unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("spans"))
     covered = by_id.join(by_doc, "doc_id", "left").select("doc_id", "mark", "text", "spans")
