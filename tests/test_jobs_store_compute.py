@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tollgate.operators import jobs as J
@@ -81,7 +82,7 @@ def test_knn_equals_brute_force(spark, sf001):
     train = emb[(emb.vec_id % 5 != 0) & emb.label.notna()]
     model = spark.createDataFrame(train[["vec_id", "label", "embedding"]], "vec_id BIGINT, label INT, embedding ARRAY<FLOAT>")
     queries = spark.createDataFrame(held[["vec_id", "embedding"]], "vec_id BIGINT, embedding ARRAY<FLOAT>")
-    got = {r.vec_id: r.predicted for r in knn_predict(model, queries, k=3, n_centers=8).collect()}
+    got = {r.vec_id: r.predicted for r in knn_predict(model, queries, k=3).collect()}
     tm = np.stack(train.embedding.map(lambda v: np.asarray(v, dtype=np.float64)))
     for vid, vec in zip(held.vec_id, held.embedding):
         d = ((tm - np.asarray(vec, dtype=np.float64)) ** 2).sum(axis=1)
@@ -91,6 +92,13 @@ def test_knn_equals_brute_force(spark, sf001):
         assert got[vid] == best, vid
 
 
+def test_knn_refuses_a_model_beyond_its_bound(spark):
+    rows = spark.createDataFrame([(i, i % 2, [float(i)]) for i in range(3)], "vec_id long, label int, embedding array<float>")
+    assert [r.predicted for r in knn_predict(rows, rows, k=1, max_model_rows=3).orderBy("vec_id").collect()] == [0, 1, 0]
+    with pytest.raises(ValueError):
+        knn_predict(rows, rows, max_model_rows=2)
+
+
 def test_pool_peak_matches_brute_force(spark, sf001):
     from tollgate.operators import runs as R
 

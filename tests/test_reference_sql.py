@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from duckdb_comparison import assert_same_rows
 
-from tollgate.plans import jobs, objects, partitions, runs, sessions, store, tables
+from tollgate.plans import jobs, objects, partitions, quality, runs, sessions, store, tables
 
 CASES = [
     (runs.task_retry_report, runs.RETRY_REPORT_SQL),
@@ -34,6 +34,8 @@ CASES = [
     (objects.update_gates, objects.UPDATE_GATES_SQL),
     (objects.folder_gates, objects.FOLDER_GATES_SQL),
     (jobs.job_outcomes, jobs.JOB_OUTCOMES_SQL),
+    (quality.expected_log_days, quality.EXPECTED_LOG_DAYS_SQL),
+    (partitions.stale_partitions, partitions.STALE_PARTITIONS_SQL),
 ]
 
 

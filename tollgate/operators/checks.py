@@ -171,3 +171,21 @@ def check_interval(
     out = out.withColumn("ratio", _ratio(F.col("cur"), F.col("baseline"), ratio_formula))
     ok = F.when(F.col("ratio").isNull(), F.lit(ignore_zero)).otherwise(F.col("ratio") < F.lit(float(threshold)))
     return out.withColumn("status", F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(ERROR)))
+
+
+def check_expected_days(df: DataFrame, expected: DataFrame, day: Column, by: Sequence[str], threshold: float) -> DataFrame:
+    """Compare row counts with the day before on every day that ``expected`` names.
+
+    ``expected`` has the columns ``by`` and ``day``. A day without rows is an error; one whose
+    previous day has none passes. The ratio of the larger to the smaller count must stay below
+    ``threshold``. Each daily count serves its own day and the next one, so ``df`` is read once.
+    """
+    daily = df.groupBy(*by, day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    own = F.struct("day", F.col("n").alias("cur"), F.lit(0).cast("long").alias("baseline"))
+    following = F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("cur"), F.col("n").alias("baseline"))
+    counts = daily.select(*by, F.explode(F.array(own, following)).alias("d")).select(*by, "d.*")
+    counts = counts.groupBy(*by, "day").agg(F.sum("cur").alias("cur"), F.sum("baseline").alias("baseline"))
+    out = expected.select(*by, "day").distinct().join(counts, [*by, "day"], "left").fillna(0, ["cur", "baseline"])
+    out = out.withColumn("ratio", _ratio(F.col("cur"), F.col("baseline"), "max_over_min"))
+    ok = (F.col("cur") > 0) & (F.col("ratio").isNull() | (F.col("ratio") < threshold))
+    return out.withColumn("status", F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(ERROR)))

@@ -22,6 +22,12 @@ def partition_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return PT.partition_gaps(load(spark, folder, "metastore_partitions"))
 
 
+def stale_partitions(spark: SparkSession, folder: str, as_of: str = "2026-03-29T00:00:00Z") -> DataFrame:
+    """Tables whose next daily partition is overdue, judged by how late each table's usually arrive."""
+    configure(spark)
+    return PT.stale_partitions(load(spark, folder, "metastore_partitions"), as_of)
+
+
 def partition_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Partition sensors: some partition of the table agrees with the spec."""
     configure(spark)
@@ -111,3 +117,24 @@ SELECT s.sensor_id, CAST(COALESCE(n_names, 0) AS INT) AS n_names, CAST(COALESCE(
             WHEN n_present = n_names THEN 'success' ELSE 'pending' END AS status
 FROM s LEFT JOIN per USING (sensor_id)
 """
+
+STALE_PARTITIONS_SQL = r"""
+WITH seg AS (
+  SELECT db_name, table_name, created_at, unnest(string_split(partition_name, '/')) AS s
+  FROM metastore_partitions WHERE created_at <= TIMESTAMP '2026-03-29'
+), arrivals AS (
+  SELECT db_name, table_name, TRY_CAST(substr(s, 4) AS DATE) AS day, MIN(created_at) AS arrived
+  FROM seg WHERE regexp_matches(s, '^(ds|dt)=[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(substr(s, 4) AS DATE) IS NOT NULL
+  GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, date_diff('microsecond', CAST(day AS TIMESTAMP), CAST(arrived AS TIMESTAMP)) AS lag,
+         ROW_NUMBER() OVER (PARTITION BY db_name, table_name ORDER BY arrived - CAST(day AS TIMESTAMP)) AS place,
+         COUNT(*) OVER (PARTITION BY db_name, table_name) AS n_days,
+         MAX(day) OVER (PARTITION BY db_name, table_name) AS newest_day
+  FROM arrivals
+)
+SELECT db_name, table_name, n_days, newest_day, lag / 1e6 AS usual_lag_s,
+       CAST(newest_day + 1 AS TIMESTAMP) + to_microseconds(lag) AS due_at,
+       CASE WHEN CAST(newest_day + 1 AS TIMESTAMP) + to_microseconds(lag) < TIMESTAMP '2026-03-29' THEN 'error' ELSE 'success' END AS status
+FROM ranked WHERE place = (9 * n_days + 9) // 10
+"""

@@ -101,6 +101,14 @@ def daily_run_count_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_value(per_day, 1, by=["dag_id", "day"], tolerance=0.5)
 
 
+def expected_log_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log group's volume against the day before, on every day it was expected to log."""
+    configure(spark)
+    day = F.to_date(F.timestamp_millis("ts_ms"))
+    expected = load(spark, folder, "expected_days").select("log_group", "day")
+    return checks.check_expected_days(load(spark, folder, "log_events"), expected, day, by=["log_group"], threshold=1.5)
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 
 EVENT_VOLUME_VERDICTS_SQL = """
@@ -183,3 +191,18 @@ SELECT dag_id, day, n_runs,
 FROM (SELECT dag_id, CAST(logical_date AS DATE) AS day, COUNT(DISTINCT dag_run_id) AS n_runs
       FROM dag_runs GROUP BY 1, 2)
 """
+
+EXPECTED_LOG_DAYS_SQL = """
+WITH daily AS (
+  SELECT log_group, CAST(epoch_ms(ts_ms) AS DATE) AS day, COUNT(*) AS n FROM log_events GROUP BY 1, 2
+), v AS (
+  SELECT e.log_group, e.day, COALESCE(c.n, 0) AS cur, COALESCE(b.n, 0) AS baseline
+  FROM (SELECT DISTINCT log_group, day FROM expected_days) e
+  LEFT JOIN daily c ON c.log_group = e.log_group AND c.day = e.day
+  LEFT JOIN daily b ON b.log_group = e.log_group AND b.day = e.day - 1
+)
+SELECT *, CASE WHEN cur > 0 AND baseline > 0 THEN greatest(cur, baseline) / least(cur, baseline) END AS ratio,
+       CASE WHEN cur = 0 THEN 'error' WHEN baseline = 0 OR greatest(cur, baseline) / least(cur, baseline) < 1.5
+            THEN 'success' ELSE 'error' END AS status
+FROM v
+"""
