@@ -17,11 +17,3 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in DDL:
         reader = reader.schema(schema(name))
     return reader.parquet(table_path(folder, name))
-
-
-def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of ``name`` Parquet files as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schema(name))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
