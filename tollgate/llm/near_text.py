@@ -31,6 +31,8 @@ FREQUENCY_GROUPS = 1 << 16
 # Shingles in fewer documents than this share weigh 1 each time they occur.
 COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
 CHUNK_BYTES = 1 << 20
+BLOCK = 256  # texts of a crowded band that are compared with as many others at once
+COLUMNS = 4096  # shingles that a comparison of blocks holds at once
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -192,6 +194,73 @@ def _similar(sampler: WeightedSampler) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
+def _block_links(sampler: WeightedSampler, similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Links from each text of a table (``digest``, ``text``) to the first one it reaches there."""
+
+    def run(t: pa.Table) -> pa.Table:
+        digests, n = t.column("digest").to_pylist(), t.num_rows
+        text, hashes, counts = shingles(t.column("text").to_pylist())
+        # A shingle that occurs c times is c items, so common weights are plain sums over items.
+        copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        text, hashes = np.repeat(text, counts), np.repeat(hashes, counts)
+        weight, single = sampler.idf[hashes >> np.uint64(48)], copy == 0
+        total, distinct = np.bincount(text, weight, n), np.bincount(text, single, n)
+        _, item, holders = np.unique(_mix(hashes + copy.astype(np.uint64) * _BASE), return_inverse=True, return_counts=True)
+        column = np.cumsum(holders > 1) - 1
+        shared = np.flatnonzero(holders[item] > 1)
+        shared = shared[np.argsort(column[item[shared]], kind="stable")]
+        column = column[item[shared]]
+        common, same = np.zeros((n, n)), np.zeros((n, n))
+        for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            part = slice(*np.searchsorted(column, (at, at + COLUMNS)))
+            chosen, place = shared[part], (text[shared[part]], column[part] - at)
+            held, weighed, once = (np.zeros((n, COLUMNS)) for _ in range(3))
+            held[place], weighed[place], once[place] = 1, weight[chosen], single[chosen]
+            common += weighed @ held.T
+            same += once @ once.T
+        near = np.maximum(common / (total[:, None] + total - common), same / (distinct[:, None] + distinct - same)) >= similarity
+        a, b = np.nonzero(np.triu(near, 1))
+        label, before = np.arange(n), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            least = np.minimum(label[a], label[b])
+            np.minimum.at(label, a, least)
+            np.minimum.at(label, b, least)
+            label = label[label]
+        moved = np.flatnonzero(label != np.arange(n))
+        ends = [digests[i] for i in moved], [digests[i] for i in label[moved]]
+        return pa.table([pa.array(e, pa.binary()) for e in ends], names=["src", "dst"])
+
+    return run
+
+
+def _crowded_links(members: DataFrame, parts: DataFrame, kept: DataFrame, sampler: WeightedSampler, similarity: float) -> DataFrame:
+    """Links between texts that share a band of three or more but are not in one of ``parts``.
+
+    A part with many texts in a band has blocks of its own, which are never compared with each
+    other; the texts of small parts share blocks. So the pairs of blocks grow with the texts that
+    are still apart, not with the square of a family.
+    """
+    placed = members.filter("n > 2").join(parts.withColumnRenamed("node", "digest"), "digest", "left").select(
+        "key", "digest", F.coalesce("component", "digest").alias("component")
+    )
+    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+    large = F.col("size") > BLOCK
+    bands = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.sum(F.when(~large, F.col("size"))).alias("rest")).filter("parts > 1")
+    slots = F.ceil(F.when(large, F.col("size")).otherwise(F.col("rest")) / BLOCK)
+    dealt = checkpointed(placed.join(sizes.join(bands, "key"), ["key", "component"]).select(
+        "key", "digest", F.when(large, F.col("component")).alias("owner"), F.pmod(F.xxhash64("digest"), slots).alias("slot")
+    ).withColumn("block", F.xxhash64("owner", "slot")))
+    blocks = dealt.select("key", "owner", "block").distinct()
+    other = blocks.select("key", F.col("owner").alias("owner2"), F.col("block").alias("block2"))
+    pairs = blocks.join(other, "key").filter("block <= block2 and (owner is null or owner2 is null or owner != owner2)")
+    tasks = pairs.select(
+        "key", F.xxhash64("key", "block", "block2").alias("task"), F.explode(F.array_distinct(F.array("block", "block2"))).alias("block")
+    )
+    compared = dealt.join(tasks, ["key", "block"]).select("task", "digest").join(kept, "digest")
+    return compared.groupBy("task").applyInArrow(_block_links(sampler, similarity), "src binary, dst binary")
+
+
 def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
@@ -205,7 +274,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     themselves. In a band that many texts share, all are compared with the most central one,
     which shares bands with the most texts; those unlike it choose two centers among themselves,
     then four, until none is left. So the steps grow with the logarithm of a band's families, and
-    a family of near copies is never compared pair by pair.
+    a family of near copies is never compared pair by pair. Texts of a band that are then still in
+    different classes are compared in blocks, so every link between texts that share a band counts.
     """
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
     sampler = WeightedSampler(inverse_frequencies(texts.select("text")))
@@ -242,7 +312,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         settled = tried.join(linked, ["src", "dst"], "left").filter("src = dst or linked").select("key", "digest").distinct()
         left = checkpointed(left.join(settled, ["key", "digest"], "left_anti"))
         step += 1
-    parts = connected_components(done.filter(F.col("similarity") >= similarity).select("src", "dst"))
+    parts = checkpointed(connected_components(done.filter(F.col("similarity") >= similarity).select("src", "dst")))
+    further = checkpointed(_crowded_links(members, parts, kept, sampler, similarity))
+    if not further.isEmpty():
+        parts = connected_components(parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(further))
     rows = rows.join(parts, F.col("digest") == F.col("node"), "left")
     classes = rows.withColumn("component", F.coalesce("component", "digest")).select("doc_id", "digest", "component")
     least = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
