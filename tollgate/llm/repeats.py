@@ -5,6 +5,8 @@ write each byte ``LENGTH`` times, so suffixes are sorted only from anchors: in e
 ``LENGTH`` bytes the place whose next ``LEAD`` bytes hash lowest. Equal runs have equal anchors,
 wherever they stand. Suffixes whose leading bytes occur in one document only are left out; the
 others are range-partitioned by those bytes with sampled splitters, and sorted within each part.
+Leading bytes that very many documents share are not sorted: their runs are compared by
+aggregates and joins, so no task has to hold a passage's documents at once.
 Of equal texts only the one with the smallest id takes part; the others are covered whole. Texts
 are shuffled once, by id, and every step reads them from that shuffle.
 """
@@ -26,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LENGTH = 50
 LEAD = 16
 SAMPLED_DOCUMENTS = 2_000  # about so many documents place the splitters
+# Leads in this share of the sampled documents, and in LEAST_COMMON of them, count as common.
+COMMON_SHARE, LEAST_COMMON = 0.01, 20
+CROWDED = 20_000  # documents with one lead that a task may sort at once
 CHUNK = 1 << 18  # bytes that are hashed at once, so that arrays stay in the processor's cache
 
 _BASE = 0x9E3779B97F4A7C15
@@ -71,19 +76,23 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(v) for v in zip(*parts, strict=True))
 
 
-def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lead`` and ``doc_id``, once for each document."""
-    for batch in batches:
-        found, ids = [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            found.append(np.unique(anchors(text.as_py())[0]))
-            ids.append(np.full(len(found[-1]), doc_id, np.int64))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))], names=["lead", "doc_id"])
+def _leads(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``lead`` and ``doc_id``, once for each document, without ``common`` leads."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, ids = [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found.append(np.setdiff1d(anchors(text.as_py())[0].view(np.int64), common))
+                ids.append(np.full(len(found[-1]), doc_id, np.int64))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], names=["lead", "doc_id"])
+
+    return run
 
 
-def _suffix_rows(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The bytes around every shared anchor that its runs cover, and the part they belong to."""
+def _suffix_rows(splitters: np.ndarray, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The bytes that the runs of each anchor cover, and their part, for a row's leads and ``common`` ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +101,7 @@ def _suffix_rows(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
                 text, doc_id, mark = text.as_py(), doc_id.as_py(), mark.as_py()
                 keys, first, last = anchors(text)
                 keys = keys.view(np.int64)
-                chosen = np.flatnonzero(np.isin(keys, np.asarray(shared.values)))
+                chosen = np.flatnonzero(np.isin(keys, np.concatenate([np.asarray(shared.values, np.int64), common])))
                 places = zip(keys[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist(), strict=True)
                 rows += [(lead, doc_id, mark, start, text[start : end + LENGTH]) for lead, start, end in places]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
@@ -104,12 +113,39 @@ def _suffix_rows(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _splitters(texts: DataFrame, parts: int) -> np.ndarray:
-    """Leads that cut those of a sample of documents into ``parts`` of about equal size."""
+def _sampled_leads(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """From a sample of documents, leads that cut all into ``parts`` of about equal size, and common leads."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, texts.count()))
     chosen = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= share * (1 << 30))
-    leads = np.sort(chosen.select("doc_id", "text").mapInArrow(_leads, "lead long, doc_id long").select("lead").toArrow().column(0).to_numpy())
-    return leads[np.arange(1, parts) * len(leads) // parts] if len(leads) else leads
+    none = np.zeros(0, np.int64)
+    rows = chosen.select("doc_id", "text").mapInArrow(_leads(none), "lead long, doc_id long").toArrow()
+    leads, counts = np.unique(rows.column("lead").to_numpy(), return_counts=True)
+    is_common = counts >= max(LEAST_COMMON, COMMON_SHARE * len(rows.column("doc_id").unique()))
+    common, leads = leads[is_common], np.repeat(leads[~is_common], counts[~is_common])
+    return leads[np.arange(1, parts) * len(leads) // parts] if len(leads) else leads, common
+
+
+def _common_spans(rows: DataFrame) -> DataFrame:
+    """``doc_id``, ``mark``, ``start`` and ``end`` of what smaller documents have too, without sorting a lead.
+
+    Equal bytes are one row from the start, and only distinct ones are cut into runs. Each gets
+    the least document of its runs, which a join brings back to all documents with these bytes.
+    """
+    distinct = rows.groupBy("bytes").agg(F.min("doc_id").alias("low"))
+    starts = F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH)
+    runs = distinct.select("bytes", "low", F.explode(starts).alias("offset")).withColumn(
+        "run", F.substring("bytes", F.col("offset") + 1, F.lit(LENGTH))
+    )
+    least = runs.groupBy("run").agg(F.min("low").alias("least"))
+    known = runs.join(least, "run").groupBy("bytes").agg(F.array_sort(F.collect_list(F.struct("offset", "least"))).alias("known"))
+    hits = rows.join(known, "bytes").select("doc_id", "mark", "at", F.transform(
+        F.filter("known", lambda k: k["least"] < F.col("doc_id")), lambda k: k["offset"]
+    ).alias("hits"))
+    # Neighbouring starts join to a span.
+    first = F.filter("hits", lambda i: ~F.array_contains("hits", i - 1))
+    last = F.filter("hits", lambda i: ~F.array_contains("hits", i + 1))
+    spans = hits.select("doc_id", "mark", "at", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("span"))
+    return spans.select("doc_id", "mark", (F.col("at") + F.col("span.first")).alias("start"), (F.col("at") + F.col("span.last") + LENGTH).alias("end"))
 
 
 def _covered(rows: pa.Table) -> pa.RecordBatch:
@@ -188,7 +224,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).withColumn("mark", F.hash("text"))
     known = texts.filter("doc_id is not null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    splitters = _splitters(known, parts)
+    splitters, common = _sampled_leads(known, parts)
 
     # Which texts are copies of one with a smaller id.
     digests = known.select("doc_id", "mark", F.octet_length("text").cast("long").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest"))
@@ -198,17 +234,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     by_id = known.repartition("doc_id")
     originals = by_id.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
-    leads = originals.select("doc_id", "text", "mark").mapInArrow(_leads, "lead long, doc_id long")
+    leads = originals.select("doc_id", "text", "mark").mapInArrow(_leads(common), "lead long, doc_id long")
     group = Window.partitionBy("lead")
-    shared = leads.withColumn("low", F.min("doc_id").over(group)).withColumn("high", F.max("doc_id").over(group)).filter("low < high")
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("lead").alias("leads"))
-    suffixes = by_id.join(wanted, "doc_id").select("doc_id", "mark", "text", "leads").mapInArrow(
-        _suffix_rows(splitters), "part int, lead long, doc_id long, mark int, at long, bytes binary"
+    shared = leads.withColumns({
+        "low": F.min("doc_id").over(group), "high": F.max("doc_id").over(group), "n": F.count(F.lit(1)).over(group)
+    }).filter("low < high")
+    crowded = F.col("n") > CROWDED
+    wanted = shared.groupBy("doc_id").agg(
+        F.collect_list(F.when(~crowded, F.col("lead"))).alias("leads"), F.collect_list(F.when(crowded, F.col("lead"))).alias("crowded")
     )
+    rows = "part int, lead long, doc_id long, mark int, at long, bytes binary"
+    suffixes = by_id.join(wanted, "doc_id").select("doc_id", "mark", "text", "leads").mapInArrow(_suffix_rows(splitters, common[:0]), rows)
+    held = originals.join(wanted, "doc_id", "left").withColumn("crowded", F.coalesce("crowded", F.array().cast("array<long>")))
+    held = held if len(common) else held.filter(F.size("crowded") > 0)
+    passages = held.select("doc_id", "mark", "text", "crowded").mapInArrow(_suffix_rows(splitters, common), rows)
     spans = suffixes.repartitionById(parts, "part").drop("part").sortWithinPartitions("lead").mapInArrow(
         _sorted_parts, "doc_id long, mark int, start long, end long"
     )
-    by_doc = spans.unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("spans"))
+    by_doc = spans.unionByName(_common_spans(passages)).unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("spans"))
     covered = by_id.join(by_doc, "doc_id", "left").select("doc_id", "mark", "text", "spans")
     unnamed = texts.filter("doc_id is null").select("doc_id", "mark", "text", F.lit(None).cast(covered.schema["spans"].dataType).alias("spans"))
     return covered.unionByName(unnamed).mapInArrow(
