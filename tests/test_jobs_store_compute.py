@@ -92,6 +92,13 @@ def test_knn_equals_brute_force(spark, sf001):
         assert got[vid] == best, vid
 
 
+def test_knn_meets_every_row_of_a_large_model(spark):
+    model = spark.range(450_000).selectExpr("id AS vec_id", "CAST(id % 1000 AS INT) AS label", "array(CAST(id AS FLOAT)) AS embedding")
+    queries = model.filter("vec_id % 50000 = 7").select("vec_id", "embedding")
+    got = {r.vec_id: r.predicted for r in knn_predict(model, queries, k=3).collect()}
+    assert got == {i: 7 for i in range(7, 450_000, 50_000)}
+
+
 def test_knn_refuses_a_model_beyond_its_bound(spark):
     rows = spark.createDataFrame([(i, i % 2, [float(i)]) for i in range(3)], "vec_id long, label int, embedding array<float>")
     assert [r.predicted for r in knn_predict(rows, rows, k=1, max_model_rows=3).orderBy("vec_id").collect()] == [0, 1, 0]
