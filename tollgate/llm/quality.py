@@ -124,8 +124,8 @@ def fit(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Qualit
     """Fit heuristics' accuracies on all of ``docs`` and the scorer on about ``training_documents``.
 
     Only ``text`` is used. The votes of all documents reach the driver as counts of patterns, of
-    which there are at most 3 to the number of heuristics. Documents are chosen for training by a
-    hash of their text. If all are taken for good or all for bad, or there are none, there is
+    which there are at most 3 to the number of heuristics. Distinct texts are chosen for training by
+    their hash, so copies of one text count once, and null texts never. If all are taken for good or all for bad, or there are none, there is
     nothing to learn, and every document scores alike.
     """
     voted, names = votes(docs.select("text"))
@@ -137,8 +137,13 @@ def fit(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Qualit
     known = docs.sparkSession.createDataFrame(
         [(*map(int, p), float(q)) for p, q in zip(patterns, posterior, strict=True)], ", ".join(f"{n} int" for n in names) + ", good double"
     )
-    share = F.lit(min(1.0, training_documents / counts.sum()))
-    sample = voted.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    distinct = docs.filter("text is not null").agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    accuracies = {n: (float(a), float(b)) for n, a, b in zip(names, *right, strict=True)}
+    if not distinct:
+        return QualityModel(accuracies, None)
+    share = F.lit(min(1.0, training_documents / distinct))
+    chosen = F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = voted.filter(chosen).dropDuplicates(["text"])
     labelled = (
         sample.join(F.broadcast(known), names)  # one row for each pattern
         .withColumn("__label", (F.col("good") > 0.5).cast("double")).withColumn("__weight", F.abs(2 * F.col("good") - 1))
@@ -147,5 +152,4 @@ def fit(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Qualit
         featuresCol="__features", labelCol="__label", weightCol="__weight", rawPredictionCol="__raw",
         probabilityCol="__probability", predictionCol="__said", maxIter=40, regParam=1e-4, aggregationDepth=2,
     )
-    accuracies = {n: (float(a), float(b)) for n, a, b in zip(names, *right, strict=True)}
     return QualityModel(accuracies, scorer.fit(_features(labelled).select("__features", "__label", "__weight")))
