@@ -42,6 +42,12 @@ def test_search_finds_nearest_vectors(spark):
     assert hits >= 90
 
 
+def test_search_of_few_vectors_finds_all_others(spark):
+    df = spark.createDataFrame([(i, 0, [float(i == j) for j in range(6)]) for i in range(6)], SCHEMA)
+    found = multi_index.search(multi_index.build(df), df).collect()
+    assert sorted((r.query_id, r.id) for r in found) == [(i, j) for i in range(6) for j in range(6) if i != j]
+
+
 def test_near_vectors_equal_brute_force(spark):
     data = rows(300)
     labels = np.array([-1 if label is None else label for _, label, _ in data[: -len(ODD)]])

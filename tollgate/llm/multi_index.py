@@ -3,7 +3,7 @@
 Vectors are scaled to length 1 and cut into halves. Each half is assigned to the nearest of a few
 centroids of its own, so a pair of centroids names a cell and few centroids give many cells. A
 query visits cells by the sum of its halves' distances, found in order with a heap, until the
-cells hold a given share of all vectors. What they hold is then ranked by the exact cosine.
+cells hold a given share of all vectors, and enough for its answer. What they hold is then ranked by the exact cosine.
 """
 
 from __future__ import annotations
@@ -63,9 +63,9 @@ class MultiIndex:
     def blocks(self) -> np.ndarray:
         return np.maximum(1, -(-self.sizes // BLOCK))
 
-    def cells(self, vector: np.ndarray, visited: float) -> list[int]:
-        """Cells by the sum of both halves' distances until they hold the share ``visited``."""
-        half, wanted = self.first.shape[1], visited * self.sizes.sum()
+    def cells(self, vector: np.ndarray, visited: float, least: int) -> list[int]:
+        """Cells by the sum of both halves' distances until they hold the share ``visited`` and ``least`` vectors."""
+        half, wanted = self.first.shape[1], max(visited * self.sizes.sum(), least)
         a, b = _distances(vector[None, :half], self.first)[0], _distances(vector[None, half:], self.second)[0]
         order_a, order_b = np.argsort(a), np.argsort(b)
         heap, seen, found, held = [(a[order_a[0]] + b[order_b[0]], 0, 0)], {(0, 0)}, [], 0
@@ -115,14 +115,14 @@ def build(vectors: DataFrame, centroids: int = CENTROIDS, training_vectors: int
     return index
 
 
-def _visits(index: MultiIndex, visited: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _visits(index: MultiIndex, visited: float, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     first, second, sizes, blocks = index.first, index.second, index.sizes, index.blocks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codebooks = MultiIndex(None, first, second, sizes)
         for batch in batches:
             for i, vector in enumerate(_unit(matrix(batch.column(1))) if batch.num_rows else []):
-                places = [(c, b) for c in codebooks.cells(vector, visited) for b in range(blocks[c])]
+                places = [(c, b) for c in codebooks.cells(vector, visited, least) for b in range(blocks[c])]
                 cell, block = np.array(places, np.int32).reshape(-1, 2).T
                 same = batch.take(pa.array(np.full(len(places), i)))
                 yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(block), *same.columns], names=["cell", "block", "query_id", "query"])
@@ -141,7 +141,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int = 5, visited: float = V
     length = index.first.shape[1] + index.second.shape[1]
     good = queries.filter(usable(F.col("vector")) & (F.size("vector") == length))
     visits = good.select("id", F.col("vector").cast("array<double>")).mapInArrow(
-        _visits(index, visited), "cell int, block int, query_id long, query array<double>"
+        _visits(index, visited, k + 1), "cell int, block int, query_id long, query array<double>"
     )
 
     def best(entries: pa.Table, asked: pa.Table) -> pa.Table:
