@@ -79,6 +79,15 @@ def test_components_are_stars_around_the_least_node(spark):
     assert {x.node: x.component for x in got.collect()} == least
 
 
+def test_relative_links_start_from_their_page(spark):
+    from urllib.parse import urljoin
+
+    pages, targets = ["http://a.org/x/y/z.html?q=/1", "http://a.org", "http://a.org/x/"], ["next.html", "../up", "?p=2", "../../../a/./b?c=../d", "..", "."]
+    rows = [(p, f'<link rel="canonical" href="{t}">') for p in pages for t in [*targets, "#part", "mailto:a@b.org"]]
+    got = {(r.src, r.dst) for r in urls.alias_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got == {(p, urljoin(p, t)) for p in pages for t in targets if urljoin(p, t) != p}
+
+
 def test_page_rules_and_aliases(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     canonical = '<link href="http://bad.net/x" rel="canonical">'

@@ -49,11 +49,23 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     )
 
 
+def _in_folder(page: Column, target: Column) -> Column:
+    """The path and query of ``target``, seen from the folder of the path ``page``."""
+    own, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    whole = F.concat(F.regexp_extract(page, r"(?s)^/(.*/)?", 1), own)
+    names = F.split(F.regexp_replace(whole, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    up = F.aggregate(names, F.array().cast("array<string>"), lambda held, name: (
+        F.when(name == "..", F.slice(held, F.lit(1), F.greatest(F.size(held) - 1, F.lit(0)))).when(name == ".", held)
+        .otherwise(F.concat(held, F.array(name)))
+    ))
+    return F.concat(F.lit("/"), F.array_join(up, "/"), rest)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``src`` and ``dst`` addresses of every redirect and canonical link in ``html``.
 
-    Links without ``://`` are relative: one that starts with ``/`` is put on its page's host, and
-    others are left out, as are links of a page to itself.
+    Links without ``://`` are relative to their page's host, folder or path. Those of other schemes,
+    like ``mailto:``, are left out, as are links of a page to itself.
     """
     url = F.col("url")
     target = F.explode(F.array(F.regexp_extract("html", REFRESH, 1), F.regexp_extract("html", CANONICAL, 1)))
@@ -61,7 +73,9 @@ def alias_links(pages: DataFrame) -> DataFrame:
     origin = F.regexp_extract("src", r"(?s)^(.*?://[^/?#]*)", 1)
     dst = F.when(F.col("dst").contains("://"), F.col("dst")).when(
         F.col("dst").startswith("//"), F.concat(F.regexp_extract("src", r"(?s)^(.*?:)//", 1), "dst")
-    ).when(F.col("dst").startswith("/"), F.concat(origin, "dst"))
+    ).when(F.col("dst").startswith("/"), F.concat(origin, "dst")).when(
+        F.col("dst").startswith("?"), F.concat(F.regexp_extract("src", r"(?s)^([^?#]*)", 1), "dst")
+    ).when(~F.col("dst").rlike(r"^(#|$|[A-Za-z][A-Za-z0-9+.\-]*:)"), F.concat(origin, _in_folder(path(F.col("src")), F.col("dst"))))
     return links.select("src", dst.alias("dst")).filter("dst is not null and dst != src").distinct()
 
 
