@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tollgate.llm.pieces import encode_texts, worker_state
+from tollgate.llm.pieces import Remembered, encode_texts, worker_state
 
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -168,7 +168,7 @@ def encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_state(f"bpe {name}", lambda: BytePairEncoder(ranks, pattern))
-        known = worker_state(f"pieces {name}", dict)
+        known = worker_state(f"pieces {name}", Remembered)
         for texts in batches:
             yield pa.array(encode_texts((t.as_py() for t in texts), known, bpe.encode_pieces), pa.binary())
 

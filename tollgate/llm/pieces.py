@@ -18,10 +18,11 @@ from pyspark import cloudpickle
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Pieces a worker remembers between tasks, about 250 bytes each. Others are encoded again.
-REMEMBERED_PIECES = 1_000_000
+# Bytes of pieces and ids that a worker remembers between tasks. Other pieces are encoded again.
+REMEMBERED_BYTES = 48 << 20
+ENTRY_BYTES = 190  # what an entry takes besides its characters and ids
 # Characters encoded together, which bounds what a worker holds beyond the remembered pieces.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 CUT = re.compile(r"(?<!\s)(?= )")
 
@@ -38,6 +39,24 @@ def worker_state(key: str, make: Callable[[], object]) -> object:
     return state[key]
 
 
+class Remembered(dict):
+    """Ids of pieces, up to ``REMEMBERED_BYTES`` in all; the first ones stay, as frequent pieces come early."""
+
+    held = 0
+
+    def remember(self, new: dict[str, bytes]) -> None:
+        for piece, ids in new.items():
+            if self.held >= REMEMBERED_BYTES:
+                return
+            if not piece[-1:].isspace():
+                self[piece] = ids
+                self.held += ENTRY_BYTES + len(piece) + len(ids)
+
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
+
 def cut(text: str) -> list[str]:
     """``text`` cut before each space that follows a character other than white space."""
     return CUT.split(text)
@@ -50,13 +69,11 @@ def cut_at_spaces(text: str) -> list[str]:
 
 
 def encode_texts(
-    texts: Iterable[str | None], known: dict[str, bytes], encode: Callable[[list[str]], Iterable[bytes]]
+    texts: Iterable[str | None], known: Remembered, encode: Callable[[list[str]], Iterable[bytes]]
 ) -> Iterator[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers; a null text has none.
 
-    ``encode`` gives the ids of pieces that ``known`` lacks. ``known`` is kept to
-    ``REMEMBERED_PIECES`` entries between groups of texts, the oldest staying, as frequent
-    pieces come early.
+    ``encode`` gives the ids of pieces that ``known`` lacks, which then remembers them.
     """
 
     def flush(group: list[list[str]]) -> Iterator[bytes]:
@@ -73,11 +90,7 @@ def encode_texts(
         new = dict(zip(missing, encode(missing), strict=True))
         for pieces, ids in zip(group, found, strict=True):
             yield b"".join(ids if None not in ids else [new[p] if i is None else i for p, i in zip(pieces, ids, strict=True)])
-        for piece, ids in new.items():
-            if len(known) >= REMEMBERED_PIECES:
-                break
-            if not piece[-1:].isspace():
-                known[piece] = ids
+        known.remember(new)
 
     group, chars = [], 0
     for text in texts:

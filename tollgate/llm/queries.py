@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm import (
-    bpe, credentials, mixing, multi_index, near_text, near_vectors, quality, repeats, token_files, urls,
+    alignment, bpe, credentials, mixing, multi_index, near_text, near_vectors, packing, quality, repeats, token_files, urls,
 )
 from tollgate.session import configure, work_dir
 from tollgate.sources.tables import load
@@ -120,3 +120,26 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     cut = repeats.remove_repeats(load(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the ids of all documents into training sequences; report every piece's place and checksum."""
+    configure(spark)
+    path = work_dir(spark, "packed")
+    tokenizer = token_files.read_tokenizer(_vocabulary("byte_bpe_50k.json"))
+    packing.write_pieces(load(spark, folder, "documents"), path, tokenizer)
+    pieces = packing.read_pieces(spark, path).select(
+        "file", "nth", "doc_id", "piece", "start", F.col("length").cast("long"), token_files.ids_crc32("ids").alias("ids_crc32")
+    )
+    return packing.pack(pieces)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Align two vocabularies' tokens in every document, and rate the links by the whole corpus."""
+    configure(spark)
+    with open(_vocabulary("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    tokenizer = token_files.read_tokenizer(_vocabulary("byte_bpe_50k.json"))
+    aligned = alignment.align(load(spark, folder, "documents"), tokenizer, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

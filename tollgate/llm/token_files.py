@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tollgate.llm.pieces import encode_texts, worker_state
+from tollgate.llm.pieces import Remembered, encode_texts, worker_state
 
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -97,7 +97,7 @@ def _encode_rows(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = worker_state(f"tokenizer {name}", lambda: PieceEncoder(tokenizer))
-        known = worker_state(f"tokenizer pieces {name}", dict)
+        known = worker_state(f"tokenizer pieces {name}", Remembered)
         before = 0
         for b in batches:
             doc_ids, rows, held = [], [], 0
