@@ -19,6 +19,7 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
+from struct import pack
 from typing import NamedTuple
 
 import numpy as np
@@ -130,24 +131,24 @@ class Aligner:
 
     def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         """Numbers of the groups of each piece; one whose bytes differ has one empty group."""
-        sizes, others = self.first_sizes, self.second_sizes
+        sizes, others, numbers = self.first_sizes, self.second_sizes, self.numbers
         for a, b, same in self.ids(pieces):
-            groups, i, j, k, m = [], 0, 0, 0, 0
-            end, other = (sizes[a[0]], others[b[0]]) if a and same else (0, 0)
-            while i < len(a) and same:
-                if end == other:
-                    groups.append(group_text(a[k : i + 1], b[m : j + 1]))
-                    i, j = i + 1, j + 1
-                    k, m = i, j
-                    if i < len(a):
-                        end, other = end + sizes[a[i]], other + others[b[j]]
-                elif end < other:
+            if not same:
+                yield self.number([""])
+                continue
+            found, i, j, k, m, ahead = [], 0, 0, 0, 0, 0  # `ahead`: bytes of the first's tokens beyond the second's
+            while i < len(a) or j < len(b):
+                if ahead <= 0:
+                    ahead += sizes[a[i]]
                     i += 1
-                    end += sizes[a[i]]
-                else:
+                if ahead > 0:
+                    ahead -= others[b[j]]
                     j += 1
-                    other += others[b[j]]
-            yield self.number(groups if same else [""])
+                if not ahead:
+                    group = f"{a[k]}|{b[m]}" if i == k + 1 and j == m + 1 else group_text(a[k:i], b[m:j])
+                    found.append(numbers.setdefault(group, len(numbers)))
+                    k, m = i, j
+            yield pack(f"<{len(found)}I", *found)
 
     def links(self, group: str) -> list[tuple[int, int]]:
         """Ids whose bytes overlap in a group: one pair more for each end inside it."""

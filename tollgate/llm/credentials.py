@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.llm.storing import written
+
 # Kinds in order: pattern, the group that holds the value, and the least length of that group.
 KINDS = {
     "assign": (
@@ -64,25 +66,25 @@ def candidates(text: Column | str) -> Column:
 def value_owners(found: DataFrame, owner: str) -> DataFrame:
     """``value_hash``, ``documents`` and ``owners`` of every candidate value.
 
-    ``found`` has one row for each document with its ``candidates``. Values are counted once for
+    ``found`` has one row for each document with its ``__candidates``. Values are counted once for
     each document and owner before they are counted over owners, so a value in very many
     documents is spread out. A null owner counts as one owner.
     """
-    values = found.select(owner, F.explode(F.array_distinct(F.transform("candidates", lambda c: F.sha2(c["value"], 256)))).alias("value_hash"))
+    values = found.select(owner, F.explode(F.array_distinct(F.transform("__candidates", lambda c: F.sha2(c["value"], 256)))).alias("value_hash"))
     by_owner = values.groupBy("value_hash", owner).agg(F.count(F.lit(1)).alias("documents"))
     return by_owner.groupBy("value_hash").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("owners"))
 
 
 def _with_live(found: DataFrame, owner: str, example_owners: int) -> DataFrame:
-    """Add ``live``, the distinct live values of each row; ``found`` must give the same rows each time."""
+    """Add ``__live``, the distinct live values of each row; ``found`` must give the same rows each time."""
     examples = value_owners(found, owner).filter(F.col("owners") >= example_owners).select("value_hash", F.lit(True).alias("example"))
-    varied = F.filter("candidates", lambda c: F.size(F.array_distinct(F.split(c["value"], ""))) >= LEAST_CHARACTERS)
+    varied = F.filter("__candidates", lambda c: F.size(F.array_distinct(F.split(c["value"], ""))) >= LEAST_CHARACTERS)
     values = found.select("__row", F.explode(F.array_distinct(varied["value"])).alias("value"))
     live = (
         values.withColumn("value_hash", F.sha2("value", 256)).join(examples, "value_hash", "left")
-        .filter("example is null").groupBy("__row").agg(F.collect_list("value").alias("live"))
+        .filter("example is null").groupBy("__row").agg(F.collect_list("value").alias("__live"))
     )
-    return found.join(live, "__row", "left").withColumn("live", F.coalesce("live", F.array().cast("array<string>")))
+    return found.join(live, "__row", "left").withColumn("__live", F.coalesce("__live", F.array().cast("array<string>")))
 
 
 def scan(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
@@ -93,24 +95,23 @@ def scan(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE_O
     without matches have an empty array. Texts are read once and not shuffled.
     """
     found = docs.select(
-        F.monotonically_increasing_id().alias("__row"), "doc_id", F.col(owner).alias("owner"), candidates("text").alias("candidates")
+        F.monotonically_increasing_id().alias("__row"), "doc_id", F.col(owner).alias("owner"), candidates("text").alias("__candidates")
     ).checkpoint()
     judged = _with_live(found, "owner", example_owners)
     live = F.transform(
-        F.filter("candidates", lambda c: F.array_contains("live", c["value"])),
+        F.filter("__candidates", lambda c: F.array_contains("__live", c["value"])),
         lambda c: c.withField("rank", F.lit(len(KINDS))).withField("kind", F.lit(LIVE)),
     )
-    return judged.select("doc_id", "owner", F.array_sort(F.concat("candidates", F.array_distinct(live))).alias("spans"))
+    return judged.select("doc_id", "owner", F.array_sort(F.concat("__candidates", F.array_distinct(live))).alias("spans"))
 
 
 def redact(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """``docs`` with every live value in ``text`` replaced; examples and all other columns stay.
 
-    Only documents with candidates are shuffled.
+    Texts are searched once and stored with what was found; only those with candidates are shuffled.
     """
-    found = docs.withColumn("candidates", candidates("text"))
-    rows = found.filter(F.size("candidates") > 0).withColumn("__row", F.monotonically_increasing_id()).checkpoint()
-    by_length = F.array_sort("live", lambda a, b: F.length(b) - F.length(a))
+    found = written(docs.withColumns({"__row": F.monotonically_increasing_id(), "__candidates": candidates("text")}), "candidates")
+    by_length = F.array_sort("__live", lambda a, b: F.length(b) - F.length(a))
     clean = F.aggregate(by_length, F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
-    judged = _with_live(rows, owner, example_owners).withColumn("text", clean)
-    return found.filter(F.size("candidates") == 0).select(*docs.columns).unionByName(judged.select(*docs.columns))
+    judged = _with_live(found.filter(F.size("__candidates") > 0), owner, example_owners).withColumn("text", clean)
+    return found.filter(F.size("__candidates") == 0).select(*docs.columns).unionByName(judged.select(*docs.columns))

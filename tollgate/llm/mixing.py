@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 TOLERANCE = 1e-3
 # Parts of a source in which documents are put in order, so that no task orders a whole source.
 PARTS = 4096
+# Up to this many sources, what each of them needs is sent to every task, so no source is a task of its own.
+FEW_SOURCES = 100_000
 
 
 def n_words(text: Column | str) -> Column:
@@ -130,12 +132,17 @@ def balanced_copies(docs: DataFrame, max_copies: int = 3, seed: int = 0) -> Data
     for nothing.
     """
     tilts = _tilts(docs, max_copies)
+    few = tilts.count() <= FEW_SOURCES
+
+    def with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
+        return docs.join(F.broadcast(sources) if few else sources, "source_id", "left")
+
     rate = F.least(
         F.lit(float(max_copies)), F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(50.0)))
     )
     chance = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     state = (
-        docs.join(tilts, "source_id", "left")
+        with_source(docs, tilts)
         .withColumn("__rate", F.when(F.col("target") <= 0, F.when(F.col("size") > 0, 0.0).otherwise(1.0)).otherwise(F.coalesce(rate, F.lit(1.0))))
         .withColumn("copies", F.floor("__rate").cast("int"))
         .withColumn("__order", chance - F.col("__rate") + F.col("copies"))
@@ -146,7 +153,7 @@ def balanced_copies(docs: DataFrame, max_copies: int = 3, seed: int = 0) -> Data
     )
     while True:
         left = _left(state)
-        tried = state.join(left, "source_id", "left").withColumn(
+        tried = with_source(state, left).withColumn(
             "__fits", F.col("__open") & (F.col("size") <= F.coalesce("__left", F.lit(0.0)))
         )
         need = F.when(F.col("__fits"), F.col("size")).otherwise(0)

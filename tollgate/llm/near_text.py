@@ -31,7 +31,8 @@ FREQUENCY_GROUPS = 1 << 16
 # Shingles in fewer documents than this share weigh 1 each time they occur.
 COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
 CHUNK_BYTES = 1 << 20
-BLOCK = 256  # texts of a crowded band that are compared with as many others at once
+# Texts of a crowded band that are compared with as many others at once, and their bytes.
+BLOCK, BLOCK_BYTES = 256, 1 << 21
 COLUMNS = 4096  # shingles that a comparison of blocks holds at once
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -179,7 +180,7 @@ def _band_rows(sampler: WeightedSampler) -> Callable[[Iterator[pa.RecordBatch]],
         for batch in batches:
             bands = np.concatenate([sampler.bands(t) for t in _chunks(batch.column(2))] or [np.zeros((0, BANDS), np.uint64)])
             lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], names=["doc_id", "digest", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), lists], names=["doc_id", "digest", "size", "bands"])
 
     return run
 
@@ -241,13 +242,15 @@ def _crowded_links(members: DataFrame, parts: DataFrame, kept: DataFrame, sample
     other; the texts of small parts share blocks. So the pairs of blocks grow with the texts that
     are still apart, not with the square of a family.
     """
+    # What a text takes of a block: long texts fill one sooner.
+    share = F.greatest(F.lit(1 / BLOCK), F.col("size") / BLOCK_BYTES)
     placed = members.filter("n > 2").join(parts.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "key", "digest", F.coalesce("component", "digest").alias("component")
+        "key", "digest", share.alias("share"), F.coalesce("component", "digest").alias("component")
     )
-    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
-    large = F.col("size") > BLOCK
+    sizes = placed.groupBy("key", "component").agg(F.sum("share").alias("size"))
+    large = F.col("size") > 1
     bands = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.sum(F.when(~large, F.col("size"))).alias("rest")).filter("parts > 1")
-    slots = F.ceil(F.when(large, F.col("size")).otherwise(F.col("rest")) / BLOCK)
+    slots = F.ceil(F.when(large, F.col("size")).otherwise(F.col("rest")))
     dealt = checkpointed(placed.join(sizes.join(bands, "key"), ["key", "component"]).select(
         "key", "digest", F.when(large, F.col("component")).alias("owner"), F.pmod(F.xxhash64("digest"), slots).alias("slot")
     ).withColumn("block", F.xxhash64("owner", "slot")))
@@ -261,15 +264,17 @@ def _crowded_links(members: DataFrame, parts: DataFrame, kept: DataFrame, sample
     return compared.groupBy("task").applyInArrow(_block_links(sampler, similarity), "src binary, dst binary")
 
 
-def _digest(text: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+def text_digest(text: Column | str) -> Column:
+    """What ``near_duplicates`` knows a text by; a null text is an empty one."""
+    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``digest`` of every row of ``docs``, which needs ``text`` too.
+    """``doc_id``, ``class_id``, ``digest`` and ``kept`` for every row of ``docs``, which needs ``text`` too.
 
     A class joins equal texts and, link by link, texts of at least ``similarity``; its id is its
-    least ``doc_id``. Equal texts are one text from the start, so thousands of copies cost no
+    least ``doc_id``, and the row with that id is the one to keep. A class without ids keeps the
+    text with the least digest. Repeated rows of the text to keep are all marked. Equal texts are one text from the start, so thousands of copies cost no
     more than one. Null texts count as empty, and texts without words are only equal to
     themselves. In a band that many texts share, all are compared with the most central one,
     which shares bands with the most texts; those unlike it choose two centers among themselves,
@@ -277,46 +282,57 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     a family of near copies is never compared pair by pair. Texts of a band that are then still in
     different classes are compared in blocks, so every link between texts that share a band counts.
     """
-    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text_digest("text").alias("digest"), F.encode(text, "UTF-8").alias("text"))
     sampler = WeightedSampler(inverse_frequencies(texts.select("text")))
     rows = written(
-        texts.select("doc_id", _digest(F.col("text")).alias("digest"), "text")
-        .mapInArrow(_band_rows(sampler), "doc_id long, digest binary, bands array<long>"),
+        texts.withColumn("size", F.octet_length("text"))
+        .mapInArrow(_band_rows(sampler), "doc_id long, digest binary, size int, bands array<long>"),
         "text_bands",
     )
-    keys = rows.select("digest", F.explode("bands").alias("key")).filter("key != 0").distinct()
+    keys = rows.select("digest", "size", F.explode("bands").alias("key")).filter("key != 0").distinct()
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = checkpointed(keys.join(shared, "key"))
-    central = members.groupBy("digest").agg(F.sum("n").alias("shares"))
-    left = checkpointed(members.select("key", "digest").join(central, "digest"))
+    left = checkpointed(members.groupBy("digest").agg(F.sum("n").alias("shares"), F.collect_list("key").alias("bands")))
     kept = written(
-        texts.select(_digest(F.col("text")).alias("digest"), "text").groupBy("digest").agg(F.any_value("text").alias("text"))
-        .join(central.select("digest"), "digest", "left_semi"),
+        texts.select("digest", "text").groupBy("digest").agg(F.any_value("text").alias("text"))
+        .join(left.select("digest"), "digest", "left_semi"),
         "shared_texts",
     )
     done = docs.sparkSession.createDataFrame([], "src binary, dst binary, similarity double")
     step = 0
     while not left.isEmpty():
+        apart = left.select("digest", "shares", F.explode("bands").alias("key"))
         salt = F.pmod(F.xxhash64("digest"), F.lit(1 << step))
-        center = left.groupBy("key", salt.alias("salt")).agg(F.max(F.struct("shares", "digest")).alias("c"))
-        tried = checkpointed(left.join(center.select("key", F.col("c.digest").alias("center")), "key").select(
-            "key", "digest", F.least("digest", "center").alias("src"), F.greatest("digest", "center").alias("dst")
-        ))
+        centers = apart.groupBy("key", salt.alias("salt")).agg(F.max(F.struct("shares", "digest")).alias("c"))
+        # One row for each text and center, however many bands they share.
+        tried = checkpointed(
+            apart.join(centers.select("key", F.col("c.digest").alias("center")), "key")
+            .groupBy("digest", "center").agg(F.collect_list("key").alias("bands"))
+            .withColumns({"src": F.least("digest", "center"), "dst": F.greatest("digest", "center")})
+        )
         pairs = tried.filter("src != dst").select("src", "dst").distinct().join(done, ["src", "dst"], "left_anti")
         both = pairs.join(kept.select(F.col("digest").alias("src"), F.col("text").alias("a")), "src").join(
             kept.select(F.col("digest").alias("dst"), F.col("text").alias("b")), "dst"
         )
         found = both.select("src", "dst", "a", "b").mapInArrow(_similar(sampler), "src binary, dst binary, similarity double")
         done = checkpointed(done.unionByName(found))
-        linked = done.filter(F.col("similarity") >= similarity).select("src", "dst", F.lit(True).alias("linked"))
-        settled = tried.join(linked, ["src", "dst"], "left").filter("src = dst or linked").select("key", "digest").distinct()
-        left = checkpointed(left.join(settled, ["key", "digest"], "left_anti"))
+        linked = done.filter(F.col("similarity") >= similarity).select("src", "dst")
+        # A text leaves the bands that it shares with a center it is linked to, and those it is the center of.
+        settled = tried.join(linked, ["src", "dst"], "left_semi").unionByName(tried.filter("src = dst").select("src", "dst", "digest", "center", "bands"))
+        gone = settled.groupBy("digest").agg(F.flatten(F.collect_list("bands")).alias("gone"))
+        left = checkpointed(
+            left.join(gone, "digest", "left")
+            .withColumn("bands", F.when(F.col("gone").isNull(), F.col("bands")).otherwise(F.array_except("bands", "gone")))
+            .drop("gone").filter(F.size("bands") > 0)
+        )
         step += 1
     parts = checkpointed(connected_components(done.filter(F.col("similarity") >= similarity).select("src", "dst")))
     further = checkpointed(_crowded_links(members, parts, kept, sampler, similarity))
     if not further.isEmpty():
         parts = connected_components(parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(further))
     rows = rows.join(parts, F.col("digest") == F.col("node"), "left")
-    classes = rows.withColumn("component", F.coalesce("component", "digest")).select("doc_id", "digest", "component")
-    least = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return classes.join(least, "component").select("doc_id", "class_id", "digest")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    classes = rows.select("doc_id", "digest", F.coalesce("component", "digest").alias("component"), row.alias("row"))
+    least = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.min("row").alias("first"))
+    return classes.join(least, "component").select("doc_id", "class_id", "digest", F.col("row").eqNullSafe(F.col("first")).alias("kept"))

@@ -103,13 +103,13 @@ class QualityModel:
     accuracies: dict[str, tuple[float, float]]
     scorer: LogisticRegressionModel | None
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that ``text`` is clean; 0 for a text without words."""
+    def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
+        """Add column ``name``, the probability that ``text`` is clean; 0 for a text without words."""
         if self.scorer is None:
-            return docs.withColumn("score", F.lit(0.0))
+            return docs.withColumn(name, F.lit(0.0))
         scored = self.scorer.transform(_features(docs))
         p = F.when(F.size("__shapes") > 0, vector_to_array("__probability")[1]).otherwise(0.0)
-        return scored.withColumn("score", p).drop("__shapes", "__padded", "__hashed", "__features", "__raw", "__probability", "__said")
+        return scored.withColumn(name, p).drop("__shapes", "__padded", "__hashed", "__features", "__raw", "__probability", "__said")
 
 
 def _features(docs: DataFrame) -> DataFrame:
