@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm import bpe, credentials, mixing, near_text, quality
+from tollgate.llm.storing import written
 from tollgate.session import configure, work_dir
 from tollgate.sources.tables import load
 
@@ -20,18 +21,19 @@ from tollgate.sources.tables import load
 def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely junk than clean; texts without words go too."""
     configure(spark)
-    return quality.fit(docs).score(docs).filter("score >= 0.5").select(*docs.columns)
+    return quality.fit(docs).score(docs, "__clean").filter("__clean >= 0.5").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of every class of near-duplicate texts.
 
-    Repeated rows of one document are left once.
+    Repeated rows of one document are left once. Different texts are told apart whatever their ids.
     """
     configure(spark)
-    classes = near_text.near_duplicates(docs)
-    kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates(["doc_id"])
+    kept = near_text.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("__id"), F.col("digest").alias("__kept")).distinct()
+    known = docs.withColumn("__digest", near_text.text_digest("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__kept"))
+    return known.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__digest"]).select(*docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,9 +46,11 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that sources have their target sizes."""
     configure(spark)
-    copies = mixing.mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("__id"), "copies")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    # Rows are numbered in a stored table, as ids may be null or repeated.
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "mixed_rows")
+    copies = mixing.mix_sources(rows.select(F.col("__row").alias("doc_id"), "text", "source")).filter("copies > 0")
+    taken = rows.join(copies.select(F.col("doc_id").alias("__row"), F.col("copies").alias("__copies")), "__row")
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

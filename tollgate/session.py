@@ -7,12 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Runtime settings the operators assume: UTC dates, adaptive execution with skew handling.
+# Runtime settings the operators assume: UTC dates, adaptive execution with skew handling, and
+# batches for Python workers that stay small however long the texts in them are.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4194304b",
 }
 
 _fallback_root: dict[int, str] = {}
