@@ -1,4 +1,4 @@
-"""Transitive closure with least hop counts, by breadth-first joins."""
+"""Paths in directed graphs, by joins: least hop counts, and least values passed along."""
 
 from __future__ import annotations
 
@@ -41,3 +41,22 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         hops += 1
     closure = reduce(DataFrame.unionByName, levels)
     return closure.filter(F.col("up") != F.col("down")).withColumn("hops", F.col("hops").cast("int"))
+
+
+def least_upstream(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each node the least ``value`` among its own and those of all nodes that reach it.
+
+    ``nodes`` has ``node``, once each, and ``value`` of any orderable type; null values take no
+    part. ``edges`` has ``up`` and ``down``; ends that are no nodes are ignored. Only values that
+    went down in one step are passed on in the next, until none does. Cycles end by themselves,
+    and no pairs of nodes are listed. Each step is checkpointed to the shared checkpoint folder.
+    """
+    steps = edges.select("up", "down").filter("up is not null and down is not null and up != down").dropDuplicates().checkpoint()
+    state = nodes.select("node", "value", F.col("value").isNotNull().alias("moved")).checkpoint()
+    while not (moved := state.filter("moved")).isEmpty():
+        offers = moved.join(steps, F.col("node") == F.col("up")).groupBy(F.col("down").alias("to")).agg(F.min("value").alias("offer"))
+        lower = F.col("offer").isNotNull() & (F.col("value").isNull() | (F.col("offer") < F.col("value")))
+        state = state.join(offers, F.col("node") == F.col("to"), "left").select(
+            "node", F.when(lower, F.col("offer")).otherwise(F.col("value")).alias("value"), lower.alias("moved")
+        ).checkpoint()
+    return state.select("node", "value")

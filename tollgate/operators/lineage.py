@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions.graph import shortest_hops
+from tollgate.functions.graph import least_upstream, shortest_hops
 
 TABLE_REF = "struct<projectId: string, datasetId: string, tableId: string>"
 RECORD_SCHEMA = (
@@ -84,13 +84,39 @@ def table_name(prefix: str = "") -> Column:
     return F.concat_ws(".", *[F.col(f"{prefix}{c}") for c in TABLE_COLS])
 
 
-def lineage_closure(edges: DataFrame) -> DataFrame:
-    """For every written table, all tables it depends on through jobs that did not fail."""
+def lineage_steps(edges: DataFrame) -> DataFrame:
+    """``up`` and ``down``: tables that a job that did not fail read, and wrote."""
     ok = edges.filter(~F.col("failed"))
     ins = ok.filter(F.col("direction") == "input").select("job_id", table_name().alias("up"))
     outs = ok.filter(F.col("direction") == "output").select("job_id", table_name().alias("down"))
-    steps = ins.join(outs, "job_id").select("up", "down")
-    return shortest_hops(steps).select(F.col("down").alias("table_name"), F.col("up").alias("upstream"), "hops")
+    return ins.join(outs, "job_id").select("up", "down")
+
+
+def lineage_closure(edges: DataFrame) -> DataFrame:
+    """For every written table, all tables it depends on through jobs that did not fail."""
+    return shortest_hops(lineage_steps(edges)).select(F.col("down").alias("table_name"), F.col("up").alias("upstream"), "hops")
+
+
+def upstream_freshness(good: DataFrame, partitions: DataFrame) -> DataFrame:
+    """For every written table, the stalest table behind it and when that was refreshed.
+
+    A table is refreshed when its last successful job ends or a partition of it is registered,
+    whichever is later. Tables of which neither is known hold nothing back.
+    """
+    edges = lineage_edges(good)
+    written = table_last_written(good).select(*TABLE_COLS, "last_end", F.lit(True).alias("written"))
+    registered = partitions.groupBy(F.col("db_name").alias("dataset_id"), F.col("table_name").alias("table_id")).agg(
+        F.max("created_at").alias("registered_at")
+    )
+    read = edges.filter(~F.col("failed")).select(*TABLE_COLS, F.lit(None).cast("timestamp").alias("last_end"), F.lit(False).alias("written"))
+    tables = written.unionByName(read).join(registered, ["dataset_id", "table_id"], "left").groupBy(table_name().alias("node")).agg(
+        F.max(F.greatest("last_end", "registered_at")).alias("refreshed_at"), F.max("written").alias("written")
+    ).checkpoint()
+    value = F.when(F.col("refreshed_at").isNotNull(), F.struct("refreshed_at", F.col("node").alias("name")))
+    least = least_upstream(tables.select("node", value.alias("value")), lineage_steps(edges))
+    return tables.filter("written").join(least, "node").select(
+        F.col("node").alias("table_name"), "refreshed_at", F.col("value.name").alias("oldest_source"), F.col("value.refreshed_at").alias("oldest_at")
+    )
 
 
 def table_last_written(good: DataFrame) -> DataFrame:

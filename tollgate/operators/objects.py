@@ -9,6 +9,8 @@ an equi-join on ``(bucket, directory)``. Only the candidates under that director
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,17 +194,22 @@ def _explode_targets(sensors: DataFrame, *keep: str) -> DataFrame:
     return sensors.select("sensor_id", *keep, F.explode("targets").alias("target"))
 
 
-def key_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
-    """All exact keys of a sensor must be current. A target ``s3://b/k`` names its own bucket."""
-    t = _explode_targets(sensors, "bucket")
+def named_targets(sensors: DataFrame, *keep: str) -> DataFrame:
+    """Distinct targets of each sensor as ``tb`` and ``tk``, bucket and key: ``s3://b/k`` names its own bucket."""
+    t = _explode_targets(sensors, "bucket", *keep)
     is_url = F.col("target").startswith("s3://")
     rest = F.expr("substring(target, 6)")
-    t = t.select(
-        "sensor_id",
+    key = F.when(rest.contains("/"), F.expr("substring(substring(target, 6), instr(substring(target, 6), '/') + 1)"))
+    return t.select(
+        "sensor_id", *keep,
         F.when(is_url, F.nullif(F.substring_index(rest, "/", 1), F.lit(""))).otherwise(F.col("bucket")).alias("tb"),
-        F.when(is_url, F.when(rest.contains("/"), F.expr("substring(substring(target, 6), instr(substring(target, 6), '/') + 1)")).otherwise(F.lit("")))
-        .otherwise(F.col("target")).alias("tk"),
+        F.when(is_url, F.coalesce(key, F.lit(""))).otherwise(F.col("target")).alias("tk"),
     ).dropDuplicates()
+
+
+def key_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
+    """All exact keys of a sensor must be current. A target ``s3://b/k`` names its own bucket."""
+    t = named_targets(sensors)
     found = t.join(
         objects.select(F.col("bucket").alias("tb"), F.col("key").alias("tk"), F.lit(True).alias("hit")),
         ["tb", "tk"],
@@ -232,39 +239,61 @@ def pattern_matches(patterns: DataFrame, objects: DataFrame, regex: Column, path
 
     ``patterns`` has ``bucket`` and ``pattern`` (plus ``recursive`` for globs). The regex is built
     once per distinct pattern, the pattern's literal directory joins the object's directory
-    levels, and ``rlike`` tests only those candidates. Returns ``bucket, pattern, [recursive,]
-    key, size``.
+    levels, and only candidates that start with the pattern's literal text are tested with it.
+    Returns the pattern's columns and the object's, without ``bucket`` twice.
+    """
+    literal = P.literal_prefix(F.col("pattern"))
+    pats = patterns.dropDuplicates().withColumns({"__regex": regex, "__literal": literal, "__dir": P.directory_of(literal)})
+    objs = objects.withColumn("__path", path)
+    objs = objs.select("*", F.explode(P.directory_prefixes(F.col("__path"))).alias("__dir"))
+    cand = pats.join(objs, ["bucket", "__dir"]).filter(F.col("__path").startswith(F.col("__literal")))
+    return cand.filter(F.regexp_like(F.col("__path"), F.col("__regex"))).drop("__regex", "__literal", "__dir", "__path")
+
+
+def target_objects(targets: DataFrame, objects: DataFrame) -> DataFrame:
+    """Objects of each distinct ``(bucket, pattern, wild)``: a shell-style pattern if ``wild``, else one key."""
+    asked = targets.select("bucket", "pattern", "wild").dropDuplicates()
+    matched = pattern_matches(asked.filter("wild"), objects, P.wildcard_regex_udf(F.col("pattern")), F.col("key"))
+    named = asked.filter(~F.col("wild")).join(objects.withColumn("pattern", F.col("key")), ["bucket", "pattern"])
+    return matched.unionByName(named)
+
+
+def _asked_sets(targets: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Sensors with what they ask for, and one row for each distinct set of patterns and each of its patterns.
+
+    Many sensors ask for the same: what a set matches is found once, not for each of them.
     """
-    cols = [c for c in patterns.columns]
-    pats = patterns.dropDuplicates().withColumn("regex", regex).withColumn(
-        "dirp", P.directory_of(P.literal_prefix(F.col("pattern")))
+    asked = targets.select("sensor_id", *columns, F.array_sort(F.array_distinct(F.array_compact("targets"))).alias("patterns"))
+    sets = asked.select(*columns, "patterns").dropDuplicates()
+    return asked, sets.select(*columns, "patterns", F.explode("patterns").alias("pattern"))
+
+
+def _set_matches(pairs: DataFrame, matches: DataFrame, columns: list[str]) -> DataFrame:
+    """Per set of patterns: ``n_met``, those with a match, and ``n_keys``, the distinct keys matched."""
+    counts = matches.groupBy(*columns, "pattern").agg(F.count(F.lit(1)).alias("n"))
+    met = pairs.join(counts, [*columns, "pattern"]).groupBy(*columns, "patterns").agg(
+        F.count(F.lit(1)).alias("n_met"), F.max("n").alias("n")
     )
-    objs = objects.select("bucket", "key", "size", path.alias("path"))
-    objs = objs.select("*", F.explode(P.directory_prefixes(F.col("path"))).alias("dirp"))
-    cand = pats.join(objs, ["bucket", "dirp"])
-    return cand.filter(F.regexp_like(F.col("path"), F.col("regex"))).select(*cols, "key", "size")
+    several = pairs.filter(F.size("patterns") > 1).join(matches.select(*columns, "pattern", "key"), [*columns, "pattern"])
+    keys = several.groupBy(*columns, "patterns").agg(F.count_distinct("key").alias("n_distinct"))
+    found = met.join(keys, [*columns, "patterns"], "left")
+    return found.withColumn("n_keys", F.coalesce("n_distinct", "n")).drop("n", "n_distinct")
 
 
 def wildcard_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
     """Each shell-style pattern of a sensor must match at least one current key of its bucket."""
-    t = _explode_targets(sensors, "bucket").filter(F.col("bucket").isNotNull() & F.col("target").isNotNull())
-    t = t.select("sensor_id", "bucket", F.col("target").alias("pattern")).dropDuplicates()
-    m = pattern_matches(t.select("bucket", "pattern"), objects, P.wildcard_regex_udf(F.col("pattern")), F.col("key"))
-    hits = t.join(m, ["bucket", "pattern"], "left")
-    per_pattern = hits.groupBy("sensor_id", "pattern").agg(F.count("key").alias("n"))
-    per = per_pattern.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("n_patterns"), F.count_if(F.col("n") > 0).alias("n_met")
-    )
-    keys = hits.filter(F.col("key").isNotNull()).groupBy("sensor_id").agg(F.count_distinct("key").alias("n_keys"))
-    out = sensors.select("sensor_id", "targets", "bucket").join(per.drop("n_patterns"), "sensor_id", "left")
-    out = out.join(keys, "sensor_id", "left")
-    n_pat = F.coalesce(F.size(F.array_compact(F.array_distinct(F.col("targets")))), F.lit(0))
+    asked, pairs = _asked_sets(sensors, ["bucket"])
+    patterns = pairs.filter(F.col("bucket").isNotNull()).select("bucket", "pattern")
+    m = pattern_matches(patterns, objects.select("bucket", "key"), P.wildcard_regex_udf(F.col("pattern")), F.col("key"))
+    out = asked.join(_set_matches(pairs, m, ["bucket"]), ["bucket", "patterns"], "left")
+    n_pat = F.coalesce(F.size("patterns"), F.lit(0))
+    n_pat = F.when(n_pat < 0, 0).otherwise(n_pat)
     status = (
-        F.when(_empty_targets() | F.col("bucket").isNull(), F.lit(ERROR))
+        F.when(F.col("no_targets") | F.col("bucket").isNull(), F.lit(ERROR))
         .when(F.coalesce(F.col("n_met"), F.lit(0)) == n_pat, F.lit(SUCCESS))
         .otherwise(F.lit(PENDING))
     )
-    return out.select(
+    return out.join(sensors.select("sensor_id", _empty_targets().alias("no_targets")), "sensor_id").select(
         "sensor_id",
         n_pat.cast("int").alias("n_patterns"),
         F.coalesce("n_met", F.lit(0)).cast("int").alias("n_met"),
@@ -278,37 +307,38 @@ def glob_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
 
     A current object is the file ``/bucket/key``.
     """
-    t = _explode_targets(sensors, "recursive").filter(F.col("target").isNotNull())
-    t = t.select("sensor_id", F.col("target").alias("pattern"), F.coalesce("recursive", F.lit(False)).alias("recursive"))
-    t = t.withColumn("bucket", F.lit("")).dropDuplicates()
-    files = objects.select(F.col("bucket").alias("bucket_real"), "key", "size").withColumn("bucket", F.lit(""))
-    m = pattern_matches(
-        t.select("bucket", "pattern", "recursive"),
-        files.select("bucket", F.concat(F.lit("/"), F.col("bucket_real"), F.lit("/"), F.col("key")).alias("key"), "size"),
-        P.glob_regex_udf(F.col("pattern"), F.col("recursive")),
-        F.col("key"),
-    )
-    hits = t.join(m, ["bucket", "pattern", "recursive"], "left")
-    per_pattern = hits.groupBy("sensor_id", "pattern").agg(F.count("key").alias("n"))
-    per = per_pattern.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("n_patterns"), F.count_if(F.col("n") > 0).alias("n_met")
+    asked, pairs = _asked_sets(
+        sensors.withColumns({"recursive": F.coalesce("recursive", F.lit(False)), "bucket": F.lit("")}), ["bucket", "recursive"]
     )
-    paths = hits.filter(F.col("key").isNotNull()).groupBy("sensor_id").agg(F.count_distinct("key").alias("n_paths"))
-    out = sensors.select("sensor_id", "targets").join(per, "sensor_id", "left").join(paths, "sensor_id", "left")
+    files = objects.select(F.lit("").alias("bucket"), F.concat(F.lit("/"), "bucket", F.lit("/"), "key").alias("key"))
+    regex = P.glob_regex_udf(F.col("pattern"), F.col("recursive"))
+    m = pattern_matches(pairs.select("bucket", "recursive", "pattern"), files, regex, F.col("key"))
+    out = asked.join(_set_matches(pairs, m, ["bucket", "recursive"]), ["bucket", "recursive", "patterns"], "left")
     status = (
-        F.when(_empty_targets(), F.lit(ERROR))
-        .when(F.col("n_met") == F.col("n_patterns"), F.lit(SUCCESS))
+        F.when(F.col("no_targets"), F.lit(ERROR))
+        .when((F.size("patterns") > 0) & (F.col("n_met") == F.size("patterns")), F.lit(SUCCESS))
         .otherwise(F.lit(PENDING))
     )
-    return out.select("sensor_id", F.coalesce("n_paths", F.lit(0)).cast("long").alias("n_paths"), status.alias("status"))
+    return out.join(sensors.select("sensor_id", _empty_targets().alias("no_targets")), "sensor_id").select(
+        "sensor_id", F.coalesce("n_keys", F.lit(0)).cast("long").alias("n_paths"), status.alias("status")
+    )
 
 
 def prefix_counts(prefixes: DataFrame, objects: DataFrame) -> DataFrame:
-    """Number of objects whose key starts with each distinct ``(bucket, prefix)``."""
+    """Number of objects whose key starts with each distinct ``(bucket, prefix)``.
+
+    A prefix that is a whole folder takes that folder's count. Others are tested against the next
+    level below their folder, which is counted by name first, so keys further down are no rows.
+    """
     pre = prefixes.select("bucket", "prefix").dropDuplicates().withColumn("dirp", P.directory_of(F.col("prefix")))
-    objs = objects.select("bucket", "key").select("*", F.explode(P.directory_prefixes(F.col("key"))).alias("dirp"))
-    cand = pre.join(objs, ["bucket", "dirp"]).filter(F.col("key").startswith(F.col("prefix")))
-    counts = cand.groupBy("bucket", "prefix").agg(F.count(F.lit(1)).alias("n"))
+    levels = objects.select("bucket", "key", F.explode(P.directory_prefixes(F.col("key"))).alias("dirp"))
+    name = F.substring_index(F.expr("substring(key, length(dirp) + 1)"), "/", 1)
+    names = levels.groupBy("bucket", "dirp", name.alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    folders = names.groupBy("bucket", "dirp").agg(F.sum("n").alias("n"))
+    whole = pre.filter(F.col("prefix") == F.col("dirp")).join(folders, ["bucket", "dirp"])
+    part = pre.filter(F.col("prefix") != F.col("dirp")).join(names, ["bucket", "dirp"])
+    part = part.filter(F.concat("dirp", "name").startswith(F.col("prefix"))).drop("name")
+    counts = whole.unionByName(part).groupBy("bucket", "prefix").agg(F.sum("n").alias("n"))
     return pre.drop("dirp").join(counts, ["bucket", "prefix"], "left").select(
         "bucket", "prefix", F.coalesce("n", F.lit(0)).alias("n")
     )
@@ -368,26 +398,47 @@ def folder_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
     return out.select("sensor_id", status.alias("status"))
 
 
+def _first_targets(sensors: DataFrame, *keep: str) -> DataFrame:
+    """Each sensor's first target as ``bucket``, ``pattern`` and ``wild``, null where it has none."""
+    wild = F.coalesce("wildcard_match", F.lit(False)).alias("wild")
+    return sensors.select("sensor_id", "bucket", F.get(F.col("targets"), 0).alias("pattern"), wild, *keep)
+
+
+def condition_gates(
+    sensors: DataFrame, objects: DataFrame, condition: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """A user's condition over all objects that a sensor's first target matches, taken together.
+
+    ``condition(matches, by)`` gets the matches of all distinct targets, with every column of
+    ``objects``, and the columns ``by`` that tell targets apart. It returns one row for each
+    target with ``by``, the boolean ``holds`` and whatever evidence it likes, which the verdicts
+    keep. Sensors that share a target share its matches. A target without matches is pending.
+    """
+    by = ["bucket", "pattern", "wild"]
+    asked = _first_targets(sensors, _empty_targets().alias("no_targets"))
+    matches = target_objects(asked.filter("bucket is not null and pattern is not null"), objects)
+    counts = matches.groupBy(*by).agg(F.count(F.lit(1)).alias("n_matches"))
+    judged = condition(matches, by)
+    out = asked.join(counts, by, "left").join(judged, by, "left")
+    status = (
+        F.when(F.col("bucket").isNull() | F.col("no_targets"), F.lit(ERROR))
+        .when((F.col("n_matches") > 0) & F.col("holds"), F.lit(SUCCESS))
+        .otherwise(F.lit(PENDING))
+    )
+    evidence = [c for c in judged.columns if c not in (*by, "holds")]
+    return out.select("sensor_id", F.coalesce("n_matches", F.lit(0)).alias("n_matches"), *evidence, status.alias("status"))
+
+
 def size_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
     """A size condition over the objects the first target matches, under ``any`` or ``all``."""
-    s = sensors.select(
-        "sensor_id", "bucket", F.get(F.col("targets"), 0).alias("pattern"),
-        F.coalesce("wildcard_match", F.lit(False)).alias("wild"), "min_size_bytes",
-    ).filter(F.col("bucket").isNotNull() & F.col("pattern").isNotNull())
-    wild = s.filter("wild").select("bucket", "pattern")
-    m_wild = pattern_matches(wild, objects, P.wildcard_regex_udf(F.col("pattern")), F.col("key")).withColumn(
-        "wild", F.lit(True)
-    )
-    exact = s.filter(~F.col("wild")).select("bucket", "pattern").dropDuplicates()
-    m_exact = exact.join(
-        objects.select("bucket", F.col("key").alias("pattern"), "size"), ["bucket", "pattern"]
-    ).select("bucket", "pattern", F.col("pattern").alias("key"), "size", F.lit(False).alias("wild"))
-    m = m_wild.unionByName(m_exact)
-    hits = s.join(m, ["bucket", "pattern", "wild"], "left")
-    per = hits.groupBy("sensor_id").agg(
-        F.count("key").alias("n_matches"),
-        F.count_if(F.col("key").isNotNull() & (F.col("size") >= F.col("min_size_bytes"))).alias("n_passing"),
-    )
+    by = ["bucket", "pattern", "wild"]
+    s = _first_targets(sensors, "min_size_bytes").filter("bucket is not null and pattern is not null")
+    matches = target_objects(s, objects.select("bucket", "key", "size"))
+    counts = matches.groupBy(*by).agg(F.count(F.lit(1)).alias("n_matches"))
+    # Sizes are tested once for each distinct target and limit, not for each sensor.
+    limits = s.select(*by, "min_size_bytes").dropDuplicates().join(matches, by).filter("size >= min_size_bytes")
+    passing = limits.groupBy(*by, "min_size_bytes").agg(F.count(F.lit(1)).alias("n_passing"))
+    per = s.join(counts, by, "left").join(passing, [*by, "min_size_bytes"], "left").select("sensor_id", "n_matches", "n_passing")
     out = sensors.join(per, "sensor_id", "left")
     n_m, n_p = F.coalesce("n_matches", F.lit(0)), F.coalesce("n_passing", F.lit(0))
     q = F.col("size_quantifier")

@@ -41,6 +41,12 @@ def lineage_closure(spark: SparkSession, folder: str) -> DataFrame:
     return LG.lineage_closure(LG.lineage_edges(_good(spark, folder)))
 
 
+def upstream_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The stalest table behind each written table, so that an owner sees what holds it back."""
+    configure(spark)
+    return LG.upstream_freshness(_good(spark, folder), load(spark, folder, "metastore_partitions"))
+
+
 def table_last_written(spark: SparkSession, folder: str) -> DataFrame:
     """The latest successful writer of each output table."""
     configure(spark)

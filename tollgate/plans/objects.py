@@ -54,6 +54,19 @@ def size_gates(spark: SparkSession, folder: str) -> DataFrame:
     return _gate(spark, folder, "s3_key_size", O.size_gates)
 
 
+def nothing_after_marker(matches: DataFrame, by: list[str]) -> DataFrame:
+    """Holds when a ``_SUCCESS`` marker is among the matches and none was modified after the newest one."""
+    is_marker = F.substring_index("key", "/", -1) == "_SUCCESS"
+    markers = matches.filter(is_marker).groupBy(*by).agg(F.max("last_modified").alias("marker_at"))
+    later = matches.join(markers, by).groupBy(*by, "marker_at").agg(F.count_if(F.col("last_modified") > F.col("marker_at")).alias("n_later"))
+    return later.withColumn("holds", F.col("n_later") == 0)
+
+
+def drop_complete_gates(spark: SparkSession, folder: str, condition=nothing_after_marker) -> DataFrame:
+    """Size sensors judged by a condition of the user's on all their matches: by default, that a drop is complete."""
+    return _gate(spark, folder, "s3_key_size", lambda sensors, objects: O.condition_gates(sensors, objects, condition))
+
+
 def update_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Update sensors: the object must be modified after the run's cutoff."""
     return _gate(spark, folder, "object_update", O.update_gates)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import runs as R
@@ -29,6 +31,19 @@ def external_dag_gates(spark: SparkSession, folder: str) -> DataFrame:
     return R.dag_dependency_gates(s, load(spark, folder, "dag_runs"))
 
 
+def week_before(date: Column) -> Column:
+    """A date and the same time on the six days before it."""
+    return F.transform(F.sequence(F.lit(0), F.lit(6)), lambda i: date - F.make_dt_interval(days=i))
+
+
+def external_dates_gates(spark: SparkSession, folder: str, dates: Callable[[Column], Column] = week_before) -> DataFrame:
+    """Cross-DAG sensors against all upstream dates that the user's rule derives from the target date."""
+    configure(spark)
+    s = sensors_of_kind(spark, folder, "external_task")
+    runs = load(spark, folder, "dag_runs").dropDuplicates()
+    return R.date_list_gates(s, current_task_instances(spark, folder), runs, dates(F.col("target_date")))
+
+
 def task_retry_report(spark: SparkSession, folder: str) -> DataFrame:
     """Retried and failed task instances and the highest attempt per DAG task."""
     configure(spark)

@@ -38,6 +38,12 @@ def upload_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return S.upload_sessions(normalized_events(spark, folder), period_s=3600, min_objects=1, allow_delete=True, as_of=AS_OF)
 
 
+def keys_unchanged_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each upload folder by its number of keys alone, looked at every minute."""
+    configure(spark)
+    return S.count_sessions(normalized_events(spark, folder), period_s=3600, min_objects=1, as_of=AS_OF)
+
+
 def upload_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Upload-session sensors: when each folder's key set has stopped changing."""
     configure(spark)

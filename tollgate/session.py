@@ -7,14 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Runtime settings the operators assume: UTC dates, adaptive execution with skew handling, and
-# batches for Python workers that stay small however long the texts in them are.
+# Runtime settings the operators assume: UTC dates, adaptive execution with skew handling,
+# batches for Python workers that stay small however long the texts in them are, and streaming
+# state on disk rather than in an executor's heap.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4194304b",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 _fallback_root: dict[int, str] = {}

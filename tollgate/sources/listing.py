@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,48 +19,26 @@ from pyspark.sql import functions as F
 # Python workers run the lister without the package installed: ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LISTING_SCHEMA = "root STRING, path STRING, size BIGINT, modified_at TIMESTAMP"
 LEVEL_SCHEMA = "root STRING, path STRING, is_dir BOOLEAN, size BIGINT, modified_at TIMESTAMP"
 
 
-def _frame(rows: list, columns: list[str]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=columns)
-    out["modified_at"] = pd.to_datetime(out["modified_at"], utc=True)
-    return out
-
-
 def _children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Immediate children of each root: files and sub-folders."""
+    """Files and folders directly in each folder, with their paths relative to the root."""
     import pyarrow.fs as pafs
 
     for pdf in batches:
         rows = []
-        for root in pdf["root"]:
+        for root, folder in zip(pdf["root"], pdf["path"], strict=True):
             fs, base = pafs.FileSystem.from_uri(root)
             base = base.rstrip("/")
-            for info in fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True)):
+            for info in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=False, allow_not_found=True)):
                 is_dir = info.type == pafs.FileType.Directory
                 if is_dir or info.type == pafs.FileType.File:
                     rows.append((root, info.path[len(base) + 1:], is_dir, None if is_dir else info.size, info.mtime))
         if rows:
-            yield _frame(rows, ["root", "path", "is_dir", "size", "modified_at"])
-
-
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every file beneath each sub-folder, with its path relative to the root."""
-    import pyarrow.fs as pafs
-
-    for pdf in batches:
-        for root, folder in zip(pdf["root"], pdf["path"]):
-            fs, base = pafs.FileSystem.from_uri(root)
-            base = base.rstrip("/")
-            rows = [
-                (root, info.path[len(base) + 1:], info.size, info.mtime)
-                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True))
-                if info.type == pafs.FileType.File
-            ]
-            if rows:
-                yield _frame(rows, ["root", "path", "size", "modified_at"])
+            out = pd.DataFrame(rows, columns=["root", "path", "is_dir", "size", "modified_at"])
+            out["modified_at"] = pd.to_datetime(out["modified_at"], utc=True)
+            yield out
 
 
 def list_objects(roots: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -67,12 +46,15 @@ def list_objects(roots: DataFrame, num_partitions: int | None = None) -> DataFra
     in bytes and modification time. Empty, hidden and marker files are included; folders are
     not rows.
 
-    Each root's immediate children are listed first; its sub-folders are then walked in
-    parallel, one call per sub-folder, so a large tree is spread over many tasks.
+    Folders are listed level by level: each level's folders are dealt out over the tasks, and what
+    they hold is checkpointed to the shared checkpoint folder. So a deep tree is spread out however
+    its folders are nested, and a lost executor repeats one level at most.
     """
-    spark = roots.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    top = roots.select("root").repartition(n, "root").mapInPandas(_children, LEVEL_SCHEMA)
-    files = top.filter(~F.col("is_dir")).select("root", "path", "size", "modified_at")
-    folders = top.filter(F.col("is_dir")).select("root", "path").repartition(n, "root", "path")
-    return files.unionByName(folders.mapInPandas(_walk, LISTING_SCHEMA))
+    n = num_partitions or int(roots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folders, levels = roots.select("root", F.lit("").alias("path")), []
+    while True:
+        level = folders.repartition(n, "root", "path").mapInPandas(_children, LEVEL_SCHEMA).checkpoint()
+        levels.append(level.filter(~F.col("is_dir")).drop("is_dir"))
+        folders = level.filter("is_dir").select("root", "path")
+        if folders.isEmpty():
+            return reduce(DataFrame.unionByName, levels)

@@ -29,3 +29,11 @@ def partition_arrival_stream(spark: SparkSession, source: str, sensors_table: st
     sensors = spark.read.schema(schema("sensors")).parquet(sensors_table)
     sensors = sensors.filter("kind = 'named_partition'").dropDuplicates(["sensor_id"])
     run_until_caught_up(stateful.partition_gates(partitions, sensors), sink, checkpoint)
+
+
+def key_arrival_stream(spark: SparkSession, source: str, sensors_table: str, sink: str, checkpoint: str) -> None:
+    """Append each key or wildcard gate once, when listings arriving as files have shown all its targets."""
+    listing = read_files(spark, source, schema("object_listing"))
+    sensors = spark.read.schema(schema("sensors")).parquet(sensors_table)
+    sensors = sensors.filter("kind in ('s3_key', 's3_key_wildcard')").dropDuplicates(["sensor_id"])
+    run_until_caught_up(stateful.key_gates(listing, sensors), sink, checkpoint)

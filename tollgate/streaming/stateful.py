@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tollgate.functions import patterns as P
 from tollgate.operators.jobs import SERVICE_STATES, TRAINING_FAILED, TRAINING_OPEN
+from tollgate.operators.objects import named_targets
 from tollgate.operators.partitions import parse_partition_names
 
 # Python workers run these functions without the package installed: ship them by value.
@@ -224,3 +226,50 @@ def partition_gates(partitions: DataFrame, sensors: DataFrame) -> DataFrame:
     return hits.groupBy("sensor_id").applyInPandasWithState(
         _gate_fn, GATE_OUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def expected_keys(sensors: DataFrame) -> DataFrame:
+    """Distinct targets of key gates, each gate's number of them, and how to find them in a stream.
+
+    Gates with a target that has no bucket are left out, as they can never open.
+    """
+    targets = named_targets(sensors, "kind").withColumn("wild", F.col("kind") == "s3_key_wildcard").drop("kind")
+    bad = targets.filter("tb is null or tk is null").select("sensor_id").distinct()
+    good = targets.join(bad, "sensor_id", "left_anti")
+    counts = good.groupBy("sensor_id").agg(F.count(F.lit(1)).cast("int").alias("n_names"))
+    return good.join(counts, "sensor_id").withColumn("name", F.to_json(F.struct("tb", "tk", "wild")))
+
+
+FOUND = "name STRING, created_at TIMESTAMP"
+
+
+def _earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The earliest row of each target among those of one task, so that few rows reach the gates' state."""
+    found: dict[str, pd.Timestamp] = {}
+    for batch in batches:
+        for name, at in batch.groupby("name")["created_at"].min().items():
+            found[name] = min(at, found.get(name, at))
+    if found:
+        yield pd.DataFrame({"name": list(found), "created_at": list(found.values())})
+
+
+def key_gates(listing: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Open each key or wildcard gate once, when the listings have shown an object for every target.
+
+    ``listing`` is the stream, ``sensors`` a fixed table. A target counts as found from the
+    earliest ``listed_at`` that has come so far, and stays found. A row meets only targets in its
+    own folders, and distinct targets are matched once for all gates that share them.
+    """
+    expected = expected_keys(sensors)
+    targets = expected.select("name", "tb", "tk", "wild").dropDuplicates()
+    literal = F.when(F.col("wild"), P.literal_prefix(F.col("tk"))).otherwise(F.col("tk"))
+    regex = F.when(F.col("wild"), P.wildcard_regex_udf(F.col("tk")))
+    targets = targets.withColumns({"literal": literal, "regex": regex, "folder": P.directory_of(literal)})
+    seen = listing.select(F.col("bucket").alias("tb"), "key", "listed_at", F.explode(P.directory_prefixes(F.col("key"))).alias("folder"))
+    hits = seen.join(targets, ["tb", "folder"]).filter(
+        F.col("key").startswith(F.col("literal")) & F.when(F.col("wild"), F.regexp_like("key", F.col("regex"))).otherwise(F.col("key") == F.col("tk"))
+    )
+    found = hits.select("name", F.col("listed_at").alias("created_at")).mapInPandas(_earliest, FOUND)
+    gates = found.join(expected.select("sensor_id", "name", "n_names"), "name")
+    opened = gates.groupBy("sensor_id").applyInPandasWithState(_gate_fn, GATE_OUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout)
+    return opened.withColumnRenamed("n_names", "n_targets")
