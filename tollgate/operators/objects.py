@@ -324,24 +324,28 @@ def glob_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def prefix_counts(prefixes: DataFrame, objects: DataFrame) -> DataFrame:
-    """Number of objects whose key starts with each distinct ``(bucket, prefix)``.
+def by_prefix(prefixes: DataFrame, objects: DataFrame, value: Column, merge: Callable[[str], Column]) -> DataFrame:
+    """The aggregate ``value`` of all objects whose key starts with each distinct ``(bucket, prefix)``.
 
-    A prefix that is a whole folder takes that folder's count. Others are tested against the next
-    level below their folder, which is counted by name first, so keys further down are no rows.
+    ``merge`` puts aggregates of parts together. A prefix that is a whole folder takes that
+    folder's value. Others are tested against the next level below their folder, which is
+    summed up by name first, so keys further down are no rows. The value is null without objects.
     """
     pre = prefixes.select("bucket", "prefix").dropDuplicates().withColumn("dirp", P.directory_of(F.col("prefix")))
-    levels = objects.select("bucket", "key", F.explode(P.directory_prefixes(F.col("key"))).alias("dirp"))
+    levels = objects.select("*", F.explode(P.directory_prefixes(F.col("key"))).alias("dirp"))
     name = F.substring_index(F.expr("substring(key, length(dirp) + 1)"), "/", 1)
-    names = levels.groupBy("bucket", "dirp", name.alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    folders = names.groupBy("bucket", "dirp").agg(F.sum("n").alias("n"))
+    names = levels.groupBy("bucket", "dirp", name.alias("name")).agg(value.alias("n"))
+    folders = names.groupBy("bucket", "dirp").agg(merge("n").alias("n"))
     whole = pre.filter(F.col("prefix") == F.col("dirp")).join(folders, ["bucket", "dirp"])
     part = pre.filter(F.col("prefix") != F.col("dirp")).join(names, ["bucket", "dirp"])
     part = part.filter(F.concat("dirp", "name").startswith(F.col("prefix"))).drop("name")
-    counts = whole.unionByName(part).groupBy("bucket", "prefix").agg(F.sum("n").alias("n"))
-    return pre.drop("dirp").join(counts, ["bucket", "prefix"], "left").select(
-        "bucket", "prefix", F.coalesce("n", F.lit(0)).alias("n")
-    )
+    found = whole.unionByName(part).groupBy("bucket", "prefix").agg(merge("n").alias("n"))
+    return pre.drop("dirp").join(found, ["bucket", "prefix"], "left")
+
+
+def prefix_counts(prefixes: DataFrame, objects: DataFrame) -> DataFrame:
+    """Number of objects whose key starts with each distinct ``(bucket, prefix)``."""
+    return by_prefix(prefixes, objects, F.count(F.lit(1)), F.sum).fillna(0, "n")
 
 
 def prefix_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
@@ -375,8 +379,8 @@ def prefix_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
     return out.select("sensor_id", F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"), status.alias("status"))
 
 
-def folder_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each folder must exist one level below its parent: some current key starts with it.
+def folder_targets(sensors: DataFrame) -> DataFrame:
+    """``sensor_id``, ``bucket`` and ``prefix`` of the folders that sensors name.
 
     The folder is the target with one trailing delimiter removed and then appended, so names
     with and without the trailing delimiter are the same folder.
@@ -386,7 +390,12 @@ def folder_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
     trimmed = F.when(
         (F.length(d) > 0) & F.col("target").endswith(d), F.expr("substring(target, 1, length(target) - length(coalesce(delimiter, '/')))")
     ).otherwise(F.col("target"))
-    t = t.select("sensor_id", "bucket", F.concat(trimmed, d).alias("prefix")).dropDuplicates()
+    return t.select("sensor_id", "bucket", F.concat(trimmed, d).alias("prefix")).dropDuplicates()
+
+
+def folder_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each folder must exist one level below its parent: some current key starts with it."""
+    t = folder_targets(sensors)
     per_t = t.join(prefix_counts(t, objects), ["bucket", "prefix"], "left")
     per = per_t.groupBy("sensor_id").agg(F.min("n").alias("least"))
     out = sensors.select("sensor_id", "targets", "bucket").join(per, "sensor_id", "left")
@@ -398,7 +407,7 @@ def folder_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
     return out.select("sensor_id", status.alias("status"))
 
 
-def _first_targets(sensors: DataFrame, *keep: str) -> DataFrame:
+def first_targets(sensors: DataFrame, *keep: str) -> DataFrame:
     """Each sensor's first target as ``bucket``, ``pattern`` and ``wild``, null where it has none."""
     wild = F.coalesce("wildcard_match", F.lit(False)).alias("wild")
     return sensors.select("sensor_id", "bucket", F.get(F.col("targets"), 0).alias("pattern"), wild, *keep)
@@ -415,7 +424,7 @@ def condition_gates(
     keep. Sensors that share a target share its matches. A target without matches is pending.
     """
     by = ["bucket", "pattern", "wild"]
-    asked = _first_targets(sensors, _empty_targets().alias("no_targets"))
+    asked = first_targets(sensors, _empty_targets().alias("no_targets"))
     matches = target_objects(asked.filter("bucket is not null and pattern is not null"), objects)
     counts = matches.groupBy(*by).agg(F.count(F.lit(1)).alias("n_matches"))
     judged = condition(matches, by)
@@ -432,7 +441,7 @@ def condition_gates(
 def size_gates(sensors: DataFrame, objects: DataFrame) -> DataFrame:
     """A size condition over the objects the first target matches, under ``any`` or ``all``."""
     by = ["bucket", "pattern", "wild"]
-    s = _first_targets(sensors, "min_size_bytes").filter("bucket is not null and pattern is not null")
+    s = first_targets(sensors, "min_size_bytes").filter("bucket is not null and pattern is not null")
     matches = target_objects(s, objects.select("bucket", "key", "size"))
     counts = matches.groupBy(*by).agg(F.count(F.lit(1)).alias("n_matches"))
     # Sizes are tested once for each distinct target and limit, not for each sensor.

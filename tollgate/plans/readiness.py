@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.verdict import ERROR, SUCCESS
+from tollgate.operators import history
 from tollgate.operators import objects as O
 from tollgate.operators import partitions as PT
 from tollgate.operators import runs as R
@@ -109,3 +110,18 @@ def sensor_timeouts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     configure(spark)
     v = sensor_verdicts(spark, folder, as_of, due_by=as_of)
     return v.withColumn("deadline", _deadline()).filter(F.col("status") != SUCCESS).select("sensor_id", "dag_id", "task_id", "kind", "deadline", "status")
+
+
+def daily_sweeps(first: dt.date, last: dt.date) -> history.Sweeps:
+    """One sweep at 00:00 UTC of each day, both days included."""
+    start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
+    return history.Sweeps([start + dt.timedelta(days=i) for i in range((last - first).days + 1)])
+
+
+def gate_history(spark: SparkSession, folder: str, first: dt.date = dt.date(2026, 3, 2), last: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """When each sensor first became ready in a month of daily sweeps, and how long its run had waited."""
+    configure(spark)
+    names = ("object_listing", "object_events", "metastore_partitions", "catalog_columns", "task_instances", "dag_runs")
+    sensors, sweeps = load(spark, folder, "sensors").dropDuplicates(["sensor_id"]), daily_sweeps(first, last)
+    open_ = history.open_sweeps(sensors, *[load(spark, folder, name) for name in names], sweeps)
+    return history.first_ready(sensors, open_, sweeps)
