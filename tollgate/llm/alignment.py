@@ -28,16 +28,16 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.llm.pieces import CUT, Remembered, encode_texts, worker_state
+from tollgate.llm.pieces import CUT, Remembered, encode_texts, make_tokenizer, worker_state
 from tollgate.llm.storing import written
 
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RANGE = 1 << 16  # characters of a text that one task aligns; longer texts are cut
-BLOCK = 1 << 19  # groups of the texts that are counted together
+BLOCK = 1 << 18  # groups of the texts that are counted together
 JOINED = 8  # fragments joined at once
-MAX_GROUPS = 200_000  # groups a worker numbers before it starts anew with the next block
+MAX_GROUPS = 100_000  # groups a worker numbers before it starts anew with the next block
 
 Tokens = list[tuple[int, int]]  # the byte where each token ends, and its id
 
@@ -94,10 +94,8 @@ class Aligner:
 
     def __init__(self, tokenizer: str, model: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_str(tokenizer)
-        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.first = make_tokenizer(tokenizer)
         # The alphabet of byte-level vocabularies has one character for each byte.
         self.first_sizes = [0] * (max(self.first.get_vocab().values()) + 1)
         for token, i in self.first.get_vocab().items():
@@ -260,7 +258,8 @@ def _long_texts(docs: DataFrame, name: str, tokenizer: str, model: bytes, size:
     copies = texts.select(F.col("doc_id").alias("id"), F.col("digest").alias("same"), "copies")
     counted = found.join(copies, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("same")))
     each = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return each.select("doc_id", groups("fragment").alias("groups"))
+    # Stored, so that the tasks that count links need one Python worker each, not one for every step.
+    return written(each.select("doc_id", groups("fragment").alias("groups")), "long_texts")
 
 
 BLOCKS = (

@@ -8,13 +8,18 @@ so each Python worker remembers the ids of the pieces it has met.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
+from typing import TYPE_CHECKING
 
 from pyspark import cloudpickle
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -57,6 +62,19 @@ class Remembered(dict):
         self.held = 0
 
 
+def make_tokenizer(tokenizer: str) -> Tokenizer:
+    """A tokenizer of the ``tokenizers`` library, for which special tokens in a text are ordinary text.
+
+    It encodes on one thread: Spark runs a task on every core, and each thread would keep memory.
+    """
+    import tokenizers
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    made = tokenizers.Tokenizer.from_str(tokenizer)
+    made.encode_special_tokens = True
+    return made
+
+
 def cut(text: str) -> list[str]:
     """``text`` cut before each space that follows a character other than white space."""
     return CUT.split(text)
