@@ -19,9 +19,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollgate.llm.storing import checkpointed
+
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -126,7 +128,7 @@ def _sampled_leads(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _common_spans(rows: DataFrame) -> DataFrame:
-    """``doc_id``, ``mark``, ``start`` and ``end`` of what smaller documents have too, without sorting a lead.
+    """``doc_id`` and ``spans`` of what smaller documents have too, without sorting a lead.
 
     Equal bytes are one row from the start, and only distinct ones are cut into runs. Each gets
     the least document of its runs, which a join brings back to all documents with these bytes.
@@ -141,11 +143,16 @@ def _common_spans(rows: DataFrame) -> DataFrame:
     hits = rows.join(known, "bytes").select("doc_id", "mark", "at", F.transform(
         F.filter("known", lambda k: k["least"] < F.col("doc_id")), lambda k: k["offset"]
     ).alias("hits"))
-    # Neighbouring starts join to a span.
+    # Neighbouring starts join to a span. A row keeps its spans together, however many there are.
     first = F.filter("hits", lambda i: ~F.array_contains("hits", i - 1))
     last = F.filter("hits", lambda i: ~F.array_contains("hits", i + 1))
-    spans = hits.select("doc_id", "mark", "at", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("span"))
-    return spans.select("doc_id", "mark", (F.col("at") + F.col("span.first")).alias("start"), (F.col("at") + F.col("span.last") + LENGTH).alias("end"))
+    spans = F.zip_with(first, last, lambda f, l: _span(F.col("at") + f, F.col("at") + l + LENGTH))
+    return hits.filter(F.size("hits") > 0).select("doc_id", spans.alias("spans"))
+
+
+def _span(start: Column | str, end: Column | str) -> Column:
+    kinds = (F.col("mark"), "int"), (F.col(start) if isinstance(start, str) else start, "long"), (F.col(end) if isinstance(end, str) else end, "long")
+    return F.struct(*[c.cast(kind).alias(name) for (c, kind), name in zip(kinds, ("mark", "start", "end"), strict=True)])
 
 
 def _covered(rows: pa.Table) -> pa.RecordBatch:
@@ -247,11 +254,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     suffixes = by_id.join(wanted, "doc_id").select("doc_id", "mark", "text", "leads").mapInArrow(_suffix_rows(splitters, common[:0]), rows)
     held = originals.join(wanted, "doc_id", "left").withColumn("crowded", F.coalesce("crowded", F.array().cast("array<long>")))
     held = held if len(common) else held.filter(F.size("crowded") > 0)
-    passages = held.select("doc_id", "mark", "text", "crowded").mapInArrow(_suffix_rows(splitters, common), rows)
+    # Few rows, which are read several times: stored, so that texts are searched for them once.
+    passages = checkpointed(held.select("doc_id", "mark", "text", "crowded").mapInArrow(_suffix_rows(splitters, common), rows))
     spans = suffixes.repartitionById(parts, "part").drop("part").sortWithinPartitions("lead").mapInArrow(
         _sorted_parts, "doc_id long, mark int, start long, end long"
     )
-    by_doc = spans.unionByName(_common_spans(passages)).unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("spans"))
+    alone = spans.unionByName(copies).groupBy("doc_id").agg(F.collect_list(_span("start", "end")).alias("spans"))
+    by_doc = alone.unionByName(_common_spans(passages)).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     covered = by_id.join(by_doc, "doc_id", "left").select("doc_id", "mark", "text", "spans")
     unnamed = texts.filter("doc_id is null").select("doc_id", "mark", "text", F.lit(None).cast(covered.schema["spans"].dataType).alias("spans"))
     return covered.unionByName(unnamed).mapInArrow(
