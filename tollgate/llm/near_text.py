@@ -269,6 +269,14 @@ def text_digest(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
 
 
+def _with_parts(tried: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add ``together``: whether a text is its own center, or known to be in one class with it."""
+    own, other = (parts.select(F.col("node").alias(c), F.col("component").alias(f"{c}_part")) for c in ("digest", "center"))
+    known = tried.join(own, "digest", "left").join(other, "center", "left")
+    same = F.coalesce(F.col("digest_part") == F.col("center_part"), F.lit(False))
+    return known.withColumn("together", same | (F.col("digest") == F.col("center"))).drop("digest_part", "center_part")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id``, ``digest`` and ``kept`` for every row of ``docs``, which needs ``text`` too.
 
@@ -276,9 +284,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     least ``doc_id``, and the row with that id is the one to keep. A class without ids keeps the
     text with the least digest. Repeated rows of the text to keep are all marked. Equal texts are one text from the start, so thousands of copies cost no
     more than one. Null texts count as empty, and texts without words are only equal to
-    themselves. In a band that many texts share, all are compared with the most central one,
-    which shares bands with the most texts; those unlike it choose two centers among themselves,
-    then four, until none is left. So the steps grow with the logarithm of a band's families, and
+    themselves. Each text is first compared with the most central one that it shares a band with,
+    the one that shares bands with the most texts. Those that are then not in one class with a
+    band's center are compared with it, or choose two centers among themselves, then four, until none is left. So the steps grow with the logarithm of a band's families, and
     a family of near copies is never compared pair by pair. Texts of a band that are then still in
     different classes are compared in blocks, so every link between texts that share a band counts.
     """
@@ -300,32 +308,34 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "shared_texts",
     )
     done = docs.sparkSession.createDataFrame([], "src binary, dst binary, similarity double")
-    step = 0
+    parts, step = docs.sparkSession.createDataFrame([], "node binary, component binary"), 0
     while not left.isEmpty():
         apart = left.select("digest", "shares", F.explode("bands").alias("key"))
         salt = F.pmod(F.xxhash64("digest"), F.lit(1 << step))
         centers = apart.groupBy("key", salt.alias("salt")).agg(F.max(F.struct("shares", "digest")).alias("c"))
         # One row for each text and center, however many bands they share.
-        tried = checkpointed(
-            apart.join(centers.select("key", F.col("c.digest").alias("center")), "key")
-            .groupBy("digest", "center").agg(F.collect_list("key").alias("bands"))
-            .withColumns({"src": F.least("digest", "center"), "dst": F.greatest("digest", "center")})
-        )
-        pairs = tried.filter("src != dst").select("src", "dst").distinct().join(done, ["src", "dst"], "left_anti")
+        tried = apart.join(centers.select("key", "c"), "key").groupBy("digest", "c").agg(F.collect_list("key").alias("bands"))
+        if not step:  # a family meets the most central text it can first, and few others after that
+            tried = tried.groupBy("digest").agg(F.max(F.struct("c", "bands")).alias("t")).select("digest", "t.*")
+        tried = _with_parts(tried.select("digest", F.col("c.digest").alias("center"), "bands"), parts)
+        tried = checkpointed(tried.withColumns({"src": F.least("digest", "center"), "dst": F.greatest("digest", "center")}))
+        pairs = tried.filter("not together").select("src", "dst").distinct().join(done, ["src", "dst"], "left_anti")
         both = pairs.join(kept.select(F.col("digest").alias("src"), F.col("text").alias("a")), "src").join(
             kept.select(F.col("digest").alias("dst"), F.col("text").alias("b")), "dst"
         )
         found = both.select("src", "dst", "a", "b").mapInArrow(_similar(sampler), "src binary, dst binary, similarity double")
         done = checkpointed(done.unionByName(found))
-        linked = done.filter(F.col("similarity") >= similarity).select("src", "dst")
-        # A text leaves the bands that it shares with a center it is linked to, and those it is the center of.
-        settled = tried.join(linked, ["src", "dst"], "left_semi").unionByName(tried.filter("src = dst").select("src", "dst", "digest", "center", "bands"))
+        links = done.filter(F.col("similarity") >= similarity).select("src", "dst")
+        # A text leaves the bands that it shares with a center of its own class, and those it is the center of.
+        settled = tried.filter("together").unionByName(tried.filter("not together").join(links, ["src", "dst"], "left_semi"))
         gone = settled.groupBy("digest").agg(F.flatten(F.collect_list("bands")).alias("gone"))
         left = checkpointed(
             left.join(gone, "digest", "left")
             .withColumn("bands", F.when(F.col("gone").isNull(), F.col("bands")).otherwise(F.array_except("bands", "gone")))
             .drop("gone").filter(F.size("bands") > 0)
         )
+        if not step:
+            parts = checkpointed(connected_components(links))
         step += 1
     parts = checkpointed(connected_components(done.filter(F.col("similarity") >= similarity).select("src", "dst")))
     further = checkpointed(_crowded_links(members, parts, kept, sampler, similarity))
