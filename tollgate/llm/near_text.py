@@ -282,12 +282,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     A class joins equal texts and, link by link, texts of at least ``similarity``; its id is its
     least ``doc_id``, and the row with that id is the one to keep. A class without ids keeps the
-    text with the least digest. Repeated rows of the text to keep are all marked. Equal texts are one text from the start, so thousands of copies cost no
-    more than one. Null texts count as empty, and texts without words are only equal to
-    themselves. Each text is first compared with the most central one that it shares a band with,
-    the one that shares bands with the most texts. Those that are then not in one class with a
-    band's center are compared with it, or choose two centers among themselves, then four, until none is left. So the steps grow with the logarithm of a band's families, and
-    a family of near copies is never compared pair by pair. Texts of a band that are then still in
+    text with the least digest. Repeated rows of the text to keep are all marked.
+
+    Equal texts are one text from the start, so thousands of copies cost no more than one. Null
+    texts count as empty, and texts without words are only equal to themselves. Each text is first
+    compared with the most central one that it shares a band with, the one that shares bands with
+    the most texts; then with the center of every band where it is not yet in one class with it.
+    So a family of near copies is never compared pair by pair. Texts of a band that are then still in
     different classes are compared in blocks, so every link between texts that share a band counts.
     """
     text = F.coalesce("text", F.lit(""))
@@ -308,14 +309,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "shared_texts",
     )
     done = docs.sparkSession.createDataFrame([], "src binary, dst binary, similarity double")
-    parts, step = docs.sparkSession.createDataFrame([], "node binary, component binary"), 0
-    while not left.isEmpty():
+    parts = docs.sparkSession.createDataFrame([], "node binary, component binary")
+    for only_best in (True, False):
         apart = left.select("digest", "shares", F.explode("bands").alias("key"))
-        salt = F.pmod(F.xxhash64("digest"), F.lit(1 << step))
-        centers = apart.groupBy("key", salt.alias("salt")).agg(F.max(F.struct("shares", "digest")).alias("c"))
+        centers = apart.groupBy("key").agg(F.max(F.struct("shares", "digest")).alias("c"))
         # One row for each text and center, however many bands they share.
-        tried = apart.join(centers.select("key", "c"), "key").groupBy("digest", "c").agg(F.collect_list("key").alias("bands"))
-        if not step:  # a family meets the most central text it can first, and few others after that
+        tried = apart.join(centers, "key").groupBy("digest", "c").agg(F.collect_list("key").alias("bands"))
+        if only_best:
             tried = tried.groupBy("digest").agg(F.max(F.struct("c", "bands")).alias("t")).select("digest", "t.*")
         tried = _with_parts(tried.select("digest", F.col("c.digest").alias("center"), "bands"), parts)
         tried = checkpointed(tried.withColumns({"src": F.least("digest", "center"), "dst": F.greatest("digest", "center")}))
@@ -326,18 +326,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         found = both.select("src", "dst", "a", "b").mapInArrow(_similar(sampler), "src binary, dst binary, similarity double")
         done = checkpointed(done.unionByName(found))
         links = done.filter(F.col("similarity") >= similarity).select("src", "dst")
-        # A text leaves the bands that it shares with a center of its own class, and those it is the center of.
-        settled = tried.filter("together").unionByName(tried.filter("not together").join(links, ["src", "dst"], "left_semi"))
-        gone = settled.groupBy("digest").agg(F.flatten(F.collect_list("bands")).alias("gone"))
-        left = checkpointed(
-            left.join(gone, "digest", "left")
-            .withColumn("bands", F.when(F.col("gone").isNull(), F.col("bands")).otherwise(F.array_except("bands", "gone")))
-            .drop("gone").filter(F.size("bands") > 0)
-        )
-        if not step:
-            parts = checkpointed(connected_components(links))
-        step += 1
-    parts = checkpointed(connected_components(done.filter(F.col("similarity") >= similarity).select("src", "dst")))
+        parts = checkpointed(connected_components(links))
+        if only_best:
+            # A text leaves the bands in which it is the center or met one that it is linked to.
+            settled = tried.filter("together").unionByName(tried.filter("not together").join(links, ["src", "dst"], "left_semi"))
+            left = checkpointed(
+                left.join(settled.select("digest", F.col("bands").alias("gone")), "digest", "left")
+                .withColumn("bands", F.when(F.col("gone").isNull(), F.col("bands")).otherwise(F.array_except("bands", "gone")))
+                .drop("gone").filter(F.size("bands") > 0)
+            )
     further = checkpointed(_crowded_links(members, parts, kept, sampler, similarity))
     if not further.isEmpty():
         parts = connected_components(parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(further))
