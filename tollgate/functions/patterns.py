@@ -62,6 +62,7 @@ def _translate(pat: str, path_mode: bool) -> str:
         elif c == "?":
             out.append(any_one)
         elif c == "[":
+            # Where a class ends is found as Python's own fnmatch does: a first "]" is one of its characters.
             j = i
             negated = j < n and pat[j] == "!"
             if negated:
