@@ -36,6 +36,8 @@ CASES = [
     (jobs.job_outcomes, jobs.JOB_OUTCOMES_SQL),
     (quality.expected_log_days, quality.EXPECTED_LOG_DAYS_SQL),
     (partitions.stale_partitions, partitions.STALE_PARTITIONS_SQL),
+    (runs.deferral_savings, runs.SLOT_TIME_SQL),
+    (jobs.log_patterns, jobs.LOG_PATTERNS_SQL),
 ]
 
 

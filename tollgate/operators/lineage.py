@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions.graph import least_upstream, shortest_hops
+from tollgate.functions.graph import follow_chains, least_upstream, shortest_hops
+from tollgate.functions.ordering import scan_within
+from tollgate.functions.statements import query_shape
 
 TABLE_REF = "struct<projectId: string, datasetId: string, tableId: string>"
 RECORD_SCHEMA = (
@@ -32,13 +34,14 @@ def epoch_ms_text(text: Column) -> Column:
 
 
 def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid parsed records, one per job id, and the quarantined raw records."""
+    """Valid parsed records, the latest per job id, and the quarantined raw records."""
     parsed = records.withColumn("r", F.from_json("record", RECORD_SCHEMA))
     valid = F.col("r.jobReference.jobId").isNotNull()
     bad = parsed.filter(~F.coalesce(valid, F.lit(False))).select(
         "job_id", "fetched_at", "record", F.lit("not a JSON object with a job id").alias("reason")
     )
-    good = parsed.filter(valid).select(F.col("r.jobReference.jobId").alias("jid"), "r").dropDuplicates(["jid"])
+    latest = F.max_by("r", F.struct("fetched_at", "job_id")).alias("r")
+    good = parsed.filter(valid).groupBy(F.col("r.jobReference.jobId").alias("jid")).agg(latest)
     return good, bad
 
 
@@ -147,3 +150,59 @@ def job_cost_by_table(good: DataFrame) -> DataFrame:
         F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("bytes_billed"),
         F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("slot_ms"),
     )
+
+
+def whole_ms(text: Column) -> Column:
+    """Epoch milliseconds written as text, fractions cut off; null when unreadable."""
+    return text.try_cast("double").try_cast("long")
+
+
+def critical_paths(good: DataFrame) -> DataFrame:
+    """For every job that did not fail, the chain of jobs whose outputs it waited for longest.
+
+    A job's predecessor is the last one to finish writing any of its inputs before it started.
+    To find it, reads and writes of each table are put in order of time and the writes counted:
+    a read meets only the write that bears its count, never all writes of a busy table.
+    """
+    query = "r.statistics.query.referencedTables"
+    jobs = good.filter("r.status.errorResult is null").select(
+        F.col("jid").alias("job_id"), whole_ms(F.col("r.statistics.startTime")).alias("start_ms"),
+        whole_ms(F.col("r.statistics.endTime")).alias("end_ms"), F.array_distinct(query).alias("inputs"),
+        F.col("r.configuration.query.destinationTable").alias("output"),
+    ).filter("end_ms >= start_ms").checkpoint()
+    reads = jobs.select("job_id", F.col("start_ms").alias("at"), "output", F.explode("inputs").alias("t")).filter(
+        ~F.col("t").eqNullSafe(F.col("output"))
+    ).select(*_ref("t"), "at", F.lit(0).alias("wrote"), "job_id")
+    writes = jobs.select(*_ref("output"), F.col("end_ms").alias("at"), F.lit(1).alias("wrote"), "job_id")
+    steps = reads.unionByName(writes).filter("dataset_id is not null and table_id is not null")
+    # At one moment reads come first: an input must have been ready before its reader started.
+    counted = scan_within(steps, TABLE_COLS, ["at", "wrote", "job_id"], sums={"nth": "wrote"}).checkpoint()
+    r, w = counted.filter("wrote = 0 and nth > 0").alias("r"), counted.filter("wrote = 1").alias("w")
+    same = F.col("r.nth") == F.col("w.nth")
+    for c in TABLE_COLS:
+        same &= F.col(f"r.{c}").eqNullSafe(F.col(f"w.{c}"))
+    before = r.join(w, same).groupBy(F.col("r.job_id").alias("job_id")).agg(F.max(F.struct("w.at", "w.job_id")).alias("p"))
+    links = jobs.join(before, "job_id", "left").select(
+        F.col("job_id").alias("node"), F.col("p.job_id").alias("prev"), (F.col("end_ms") - F.col("start_ms")).alias("run_ms")
+    )
+    chains = follow_chains(links, ["run_ms"])
+    starts = jobs.select(F.col("job_id").alias("first"), F.col("start_ms").alias("first_ms"))
+    span = F.col("end_ms") - F.col("first_ms")
+    return jobs.select(F.col("job_id").alias("node"), "end_ms").join(chains, "node").join(starts, "first").select(
+        F.col("node").alias("job_id"), F.col("first").alias("first_job_id"), F.col("n_nodes").alias("n_jobs"),
+        span.alias("span_ms"), "run_ms", (span - F.col("run_ms")).alias("wait_ms"),
+    )
+
+
+def recurring_query_cost(good: DataFrame) -> DataFrame:
+    """Runs, failures, billed bytes and slot time of each query, whatever literals it ran with."""
+    text = "r.configuration.query.query"
+    rows = good.filter(F.col(text).isNotNull()).select(
+        query_shape(F.col(text)).alias("query_shape"), F.col("r.status.errorResult").isNotNull().alias("failed"),
+        F.col("r.statistics.query.totalBytesBilled").try_cast("long").alias("b"),
+        F.col("r.statistics.query.totalSlotMs").try_cast("long").alias("s"),
+    )
+    return rows.groupBy("query_shape").agg(
+        F.count(F.lit(1)).alias("n_jobs"), F.count_if("failed").alias("n_failed"),
+        F.coalesce(F.sum("b"), F.lit(0)).alias("bytes_billed"), F.coalesce(F.sum("s"), F.lit(0)).alias("slot_ms"),
+    )

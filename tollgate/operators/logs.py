@@ -113,3 +113,23 @@ def split_valid(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("ds", F.to_date(F.timestamp_millis("ts_ms")))
     )
     return good, bad
+
+
+def message_pattern(message: Column) -> Column:
+    """A message with ``#`` for each word that holds a digit, and single spaces."""
+    word = r"(?<![0-9A-Za-z])[A-Za-z]*+[0-9][0-9A-Za-z]*+"
+    return F.trim(F.regexp_replace(F.regexp_replace(message, word, "#"), r"[ \t\r\n]+", " "))
+
+
+def log_patterns(clean: DataFrame) -> DataFrame:
+    """Kinds of message per log group: events, streams, first and last time, and the first event.
+
+    Events are summed up per stream first, so streams are counted without gathering their names.
+    """
+    of = ["log_group", "pattern"]
+    per_stream = clean.withColumn("pattern", message_pattern(F.col("message"))).groupBy(*of, "log_stream").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("ts_ms", "event_id")).alias("first"), F.max("ts_ms").alias("last_ms")
+    )
+    return per_stream.groupBy(*of).agg(
+        F.sum("n").alias("n_events"), F.count("log_stream").alias("n_streams"), F.min("first").alias("first"), F.max("last_ms").alias("last_ms")
+    ).select(*of, "n_events", "n_streams", F.col("first.ts_ms").alias("first_ms"), "last_ms", F.col("first.event_id").alias("first_event_id"))

@@ -59,6 +59,18 @@ def job_cost_by_table(spark: SparkSession, folder: str) -> DataFrame:
     return LG.job_cost_by_table(_good(spark, folder))
 
 
+def job_critical_path(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each job's data took from its source, and how much of that was waiting."""
+    configure(spark)
+    return LG.critical_paths(_good(spark, folder))
+
+
+def recurring_query_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost of each recurring query over all its runs."""
+    configure(spark)
+    return LG.recurring_query_cost(_good(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 
 _VALID_RECORDS = """valid AS (

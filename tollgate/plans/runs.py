@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from tollgate.plans.objects import sensors_of_kind
 from tollgate.session import configure
 from tollgate.sources.tables import load
 
+# Operators whose tasks do nothing but wait for something outside the worker.
+WAITING_OPERATORS = ("key_sensor", "partition_sensor", "external_task_sensor", "sql_execute")
+
 
 def current_task_instances(spark: SparkSession, folder: str) -> DataFrame:
     return R.current_task_instances(load(spark, folder, "task_instances"))
@@ -68,6 +71,18 @@ def dag_dependency_closure(spark: SparkSession, folder: str) -> DataFrame:
     return R.dag_dependency_closure(sensors_of_kind(spark, folder, "external_task"))
 
 
+def deferral_savings(spark: SparkSession, folder: str, waiting: Sequence[str] = WAITING_OPERATORS) -> DataFrame:
+    """Worker time that tasks of the ``waiting`` operators hold without working, hour by hour."""
+    configure(spark)
+    return R.slot_time(current_task_instances(spark, folder), F.col("operator").isin(*waiting))
+
+
+def rerun_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The order in which to recover failed DAG runs and those waiting behind them."""
+    configure(spark)
+    return R.rerun_plan(load(spark, folder, "dag_runs"), sensors_of_kind(spark, folder, "external_task"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 
 RETRY_REPORT_SQL = """
@@ -137,3 +152,23 @@ g AS (
 )
 SELECT sensor_id, target_date, n AS n_runs, n_allowed, n_failed, {_GATE_STATUS} AS status FROM g
 """
+
+SLOT_TIME_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT ON (dag_id, task_id, run_id, map_index) * FROM task_instances
+  ORDER BY dag_id, task_id, run_id, map_index, updated_at DESC, ti_id DESC
+),
+h AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', start_date), date_trunc('hour', end_date - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour
+  FROM c WHERE end_date > start_date
+),
+t AS (
+  SELECT pool, hour, dag_id, epoch_us(least(end_date, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(start_date, hour)) AS held,
+         CASE WHEN operator IN {WAITING_OPERATORS} THEN held ELSE 0 END AS waiting
+  FROM h
+),
+d AS (SELECT pool, hour, dag_id, SUM(held) AS held, SUM(waiting) AS waiting FROM t GROUP BY 1, 2, 3)
+SELECT pool, hour, CAST(SUM(held) AS BIGINT) AS held_us, CAST(SUM(waiting) AS BIGINT) AS waiting_us,
+       arg_min(dag_id, (-waiting, dag_id)) FILTER (WHERE waiting > 0) AS top_dag_id
+FROM d GROUP BY 1, 2
+"""

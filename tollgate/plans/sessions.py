@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tollgate.operators import sessions as S
 from tollgate.plans.objects import sensors_of_kind
 from tollgate.session import configure, work_dir
+from tollgate.sources import publishing
 from tollgate.sources.sinks import write_partitioned
 from tollgate.sources.tables import load
 
@@ -50,6 +51,21 @@ def upload_gates(spark: SparkSession, folder: str) -> DataFrame:
     return S.upload_gates(sensors_of_kind(spark, folder, "upload_session"), normalized_events(spark, folder), AS_OF)
 
 
+def upload_manifests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store what each finished upload changed, and return all stored manifests.
+
+    A run replaces the manifests of each upload folder together, or none of them.
+    """
+    configure(spark)
+    out = out or work_dir(spark, "upload_manifests")
+    events = normalized_events(spark, folder)
+    sessions = S.upload_sessions(events, period_s=3600, min_objects=1, allow_delete=True, as_of=AS_OF)
+    manifests, by = S.upload_manifests(events, sessions), ["bucket", "scope"]
+    staged = publishing.stage(manifests, out, ["bucket"], order=["scope", "session_no", "key"])
+    publishing.publish(staged.select(*by, "run", F.lit(True).alias("accepted")).dropDuplicates(), out, by)
+    return publishing.published(spark, out, manifests.schema, by)
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 
 UPLOAD_SESSIONS_SQL = """
