@@ -7,8 +7,8 @@ wherever they stand. Suffixes whose leading bytes occur in one document only are
 others are range-partitioned by those bytes with sampled splitters, and sorted within each part.
 Leading bytes that very many documents share are not sorted: their runs are compared by
 aggregates and joins, so no task has to hold a passage's documents at once.
-Of equal texts only the one with the smallest id takes part; the others are covered whole. Texts
-are shuffled once, by id, and every step reads them from that shuffle.
+Of equal texts only the one with the smallest id takes part; the others are covered whole. What
+several steps need, the copies and the shared leading bytes, is stored, so texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.llm.storing import checkpointed
+from tollgate.llm.storing import checkpointed, written
 
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,62 +33,70 @@ SAMPLED_DOCUMENTS = 2_000  # about so many documents place the splitters
 # Leads in this share of the sampled documents, and in LEAST_COMMON of them, count as common.
 COMMON_SHARE, LEAST_COMMON = 0.01, 20
 CROWDED = 20_000  # documents with one lead that a task may sort at once
+HASH_BITS = 40  # enough to tell leads apart; shorter hashes take less room in a shuffle
+ROWS = 10_000  # rows handed back to Spark at once
 CHUNK = 1 << 18  # bytes that are hashed at once, so that arrays stay in the processor's cache
 
-_BASE = 0x9E3779B97F4A7C15
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
+_SPREAD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_REST = np.uint64(64 - HASH_BITS)
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the anchors' leading bytes, and the first and last start of the runs they serve.
+def anchors(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``texts``, hashes of anchors' leading bytes, and the first and last start of the runs they serve.
 
-    Runs are all strings of ``LENGTH`` bytes in ``text``; each one has the leftmost of its lowest
-    anchors.
+    Runs are all strings of ``LENGTH`` bytes in one text; each has the leftmost of its lowest
+    anchors. Starts count from the beginning of the array's data.
     """
-    parts, step = [], CHUNK
-    for at in range(0, len(text) - LENGTH + 1, step):
-        data = np.frombuffer(text, np.uint8, min(step + LENGTH - 1, len(text) - at), at).astype(np.uint64)
-        # Hash of LEAD bytes from hashes of its binary parts, each doubled from the half before.
-        sums, width, power, by_width = data + np.uint64(1), 1, _BASE, {}
-        while width <= LEAD:
-            by_width[width] = (sums, power)
-            sums = sums[:-width] * np.uint64(power) + sums[width:]
-            width, power = width * 2, power * power % (1 << 64)
-        keys, rest = None, LEAD
-        for width in sorted(by_width, reverse=True):
-            if rest >= width:
-                part, power = by_width[width]
-                keys = part if keys is None else keys[: len(part) - (LEAD - rest)] * np.uint64(power) + part[LEAD - rest :]
-                rest -= width
-        keys = keys[: len(data) - LEAD + 1]
-        keys = (keys ^ (keys >> np.uint64(31))) * _MIX
+    offsets = _offsets(texts)
+    parts = [(np.zeros(0, np.int64),) * 4]
+    for at in range(int(offsets[0]), int(offsets[-1]) - LENGTH + 1, CHUNK):
+        words = _words(np.frombuffer(texts.buffers()[2], np.uint8, min(CHUNK + LENGTH - 1, int(offsets[-1]) - at), at))
+        keys = words[:-8] * _SPREAD
+        keys = ((keys ^ (keys >> np.uint64(32))) + words[8:]) * _MIX
         keys ^= keys >> np.uint64(29)
-        # Leftmost lowest key in each run of LENGTH - LEAD + 1 places, by doubling.
-        low, place, width, want = keys, np.arange(len(keys)), 1, LENGTH - LEAD + 1
+        # The place stands in the low bits, so the least number is the leftmost lowest key.
+        low = (keys >> _REST << _REST) | np.arange(len(keys), dtype=np.uint64)
+        width, want = 1, LENGTH - LEAD + 1
         while width < want:
             shift = min(width, want - width)
-            right = low[shift:] < low[:-shift]
-            low, place = np.where(right, low[shift:], low[:-shift]), np.where(right, place[shift:], place[:-shift])
+            low = np.minimum(low[shift:], low[:-shift])
             width += shift
-        first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        last = np.append(first[1:], len(place)) - 1
-        parts.append((low[first], first + at, last + at))
-    if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
+        # Runs end with their text: cut where one begins, and where too little of it is left.
+        edges = np.concatenate([offsets, offsets - LENGTH + 1]) - at
+        first = np.unique(np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1, edges[(edges > 0) & (edges < len(low))]]))
+        last = np.append(first[1:], len(low)) - 1
+        row = np.searchsorted(offsets, first + at, "right") - 1
+        whole = first + at + LENGTH <= offsets[row + 1]
+        parts.append((row[whole], (low[first[whole]] >> _REST).astype(np.int64), first[whole] + at, last[whole] + at))
     return tuple(np.concatenate(v) for v in zip(*parts, strict=True))
 
 
+def _offsets(column: pa.BinaryArray) -> np.ndarray:
+    return np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    return np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
+
+
+def _cut_out(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.BinaryArray:
+    ends = np.cumsum(size)
+    places = np.arange(ends[-1]) + np.repeat(start - ends + size, size)
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(data[places])])
+
+
 def _leads(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``lead`` and ``doc_id``, once for each document, without ``common`` leads."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, ids = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found.append(np.setdiff1d(anchors(text.as_py())[0].view(np.int64), common))
-                ids.append(np.full(len(found[-1]), doc_id, np.int64))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], names=["lead", "doc_id"])
+            if batch.num_rows:
+                row, keys, _, _ = anchors(batch.column(1))
+                found = np.unique((row << HASH_BITS | keys)[~np.isin(keys, common)])
+                ids = batch.column(0).to_numpy()[found >> HASH_BITS]
+                yield pa.RecordBatch.from_arrays([pa.array(found & ((1 << HASH_BITS) - 1)), pa.array(ids)], names=["lead", "doc_id"])
 
     return run
 
@@ -98,19 +106,20 @@ def _suffix_rows(splitters: np.ndarray, common: np.ndarray) -> Callable[[Iterato
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, mark, text, shared in zip(*batch.columns, strict=True):
-                text, doc_id, mark = text.as_py(), doc_id.as_py(), mark.as_py()
-                keys, first, last = anchors(text)
-                keys = keys.view(np.int64)
-                chosen = np.flatnonzero(np.isin(keys, np.concatenate([np.asarray(shared.values, np.int64), common])))
-                places = zip(keys[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist(), strict=True)
-                rows += [(lead, doc_id, mark, start, text[start : end + LENGTH]) for lead, start, end in places]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
-            columns = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-            part = np.searchsorted(splitters, columns[0].to_numpy(), "right")
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *columns], names=["part", "lead", "doc_id", "mark", "at", "bytes"])
+            if not batch.num_rows:
+                continue
+            ids, marks, texts, shared = batch.columns
+            row, keys, first, last = anchors(texts)
+            own = np.repeat(np.arange(len(shared)), np.diff(shared.offsets.to_numpy())) << HASH_BITS | shared.flatten().to_numpy().astype(np.int64)
+            chosen = np.isin(row << HASH_BITS | keys, own) | np.isin(keys, common)
+            data, base = np.frombuffer(texts.buffers()[2] or bytes(1), np.uint8), _offsets(texts)
+            chosen = np.flatnonzero(chosen)
+            for at in range(0, len(chosen), ROWS):
+                some = chosen[at : at + ROWS]
+                of, key, start = row[some], keys[some], first[some]
+                columns = [np.searchsorted(splitters, key, "right").astype(np.int32), key, ids.to_numpy()[of], marks.to_numpy()[of], start - base[of]]
+                columns = [*map(pa.array, columns), _cut_out(data, start, last[some] + LENGTH - start)]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "lead", "doc_id", "mark", "at", "bytes"])
 
     return run
 
@@ -156,21 +165,43 @@ def _span(start: Column | str, end: Column | str) -> Column:
 
 
 def _covered(rows: pa.Table) -> pa.RecordBatch:
-    """Sort all runs of ``LENGTH`` bytes; those that a smaller document has too are covered."""
+    """Spans of the runs of ``LENGTH`` bytes that a smaller document has too.
+
+    Bytes that a smaller document has as a whole are covered whole. Only the runs of the others
+    are sorted, and only where a lead has different ones.
+    """
     column = rows.column("bytes").combine_chunks()
-    sizes = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1])
-    data = np.frombuffer(b"".join(column.to_pylist()) + bytes(8), np.uint8)
+    sizes, ids = np.diff(_offsets(column)), rows.column("doc_id").to_numpy()
+    mark, at = rows.column("mark").to_numpy(), rows.column("at").to_numpy()
+    code = column.dictionary_encode().indices.to_numpy()
+    low = np.full(code.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(low, code, ids)
+    copied = np.flatnonzero(ids > low[code])
+    group = np.unique(rows.column("lead").to_numpy(), return_inverse=True)[1]
+    of_code = np.zeros(len(low), np.int64)
+    of_code[code] = group
+    rest = np.flatnonzero((ids == low[code]) & (np.bincount(of_code)[group] > 1))
+    row, start, end = _sorted_runs(column.take(pa.array(rest)), ids[rest]) if len(rest) else (rest, rest, rest)
+    row = np.concatenate([copied, rest[row]])
+    start, end = np.concatenate([np.zeros(len(copied), np.int64), start]), np.concatenate([sizes[copied], end])
+    columns = [ids[row], mark[row], at[row] + start, at[row] + end]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["doc_id", "mark", "start", "end"])
+
+
+def _sorted_runs(column: pa.BinaryArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, starts and ends of what other rows with a smaller id have too, by sorting all runs."""
+    sizes = np.diff(_offsets(column))
+    words = _words(np.frombuffer(b"".join(column.to_pylist()), np.uint8)).byteswap()
     counts = sizes - LENGTH + 1
     row = np.repeat(np.arange(len(sizes)), counts)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     start = np.repeat(np.cumsum(sizes) - sizes, counts) + offset
     # Runs as words of eight bytes; the last one overlaps. Sorted by the first word, then the next.
-    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
-    words = [eight[start + at].copy().view(">u8").ravel().astype(np.uint64) for at in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+    words = [words[start + at] for at in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
     order = np.lexsort(words[::-1])
     new = np.concatenate([[True], np.any([w[order][1:] != w[order][:-1] for w in words], axis=0)])
     groups = np.flatnonzero(new)
-    ids = rows.column("doc_id").to_numpy()[row]
+    ids = ids[row]
     least = np.repeat(np.minimum.reduceat(ids[order], groups), np.diff(np.append(groups, len(order))))
     hit = np.zeros(len(order), bool)
     hit[order] = least < ids[order]
@@ -178,11 +209,7 @@ def _covered(rows: pa.Table) -> pa.RecordBatch:
     hits = np.flatnonzero(hit)
     cut = np.flatnonzero(np.concatenate([[True], (np.diff(hits) != 1) | (np.diff(row[hits]) != 0)])) if len(hits) else hits
     first, last = hits[cut], hits[np.append(cut[1:], len(hits)) - 1] if len(hits) else hits
-    at = rows.column("at").to_numpy()[row[first]] + offset[first]
-    mark = rows.column("mark").to_numpy()[row[first]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[first]), pa.array(mark), pa.array(at), pa.array(at + last - first + LENGTH)], names=["doc_id", "mark", "start", "end"]
-    )
+    return row[first], offset[first], offset[last] + LENGTH
 
 
 def _sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,25 +264,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     digests = known.select("doc_id", "mark", F.octet_length("text").cast("long").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = digests.join(firsts, "digest").filter((F.col("doc_id") > F.col("first")) & (F.col("end") >= LENGTH))
-    copies = copies.select("doc_id", "mark", F.lit(0).cast("long").alias("start"), "end")
+    copies = written(copies.select("doc_id", "mark", F.lit(0).cast("long").alias("start"), "end"), "copies")
+    originals = known.join(copies.select("doc_id", "mark"), ["doc_id", "mark"], "left_anti").select("doc_id", "mark", "text")
 
-    by_id = known.repartition("doc_id")
-    originals = by_id.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
-    leads = originals.select("doc_id", "text", "mark").mapInArrow(_leads(common), "lead long, doc_id long")
     group = Window.partitionBy("lead")
-    shared = leads.withColumns({
+    shared = originals.select("doc_id", "text").mapInArrow(_leads(common), "lead long, doc_id long").withColumns({
         "low": F.min("doc_id").over(group), "high": F.max("doc_id").over(group), "n": F.count(F.lit(1)).over(group)
     }).filter("low < high")
     crowded = F.col("n") > CROWDED
-    wanted = shared.groupBy("doc_id").agg(
+    wanted = written(shared.groupBy("doc_id").agg(
         F.collect_list(F.when(~crowded, F.col("lead"))).alias("leads"), F.collect_list(F.when(crowded, F.col("lead"))).alias("crowded")
-    )
+    ), "leads")
+    # Each crowded lead stands for more than CROWDED anchors, so there are few.
+    more = wanted.select(F.explode("crowded").alias("lead")).distinct().toArrow().column("lead").to_numpy()
+    common = np.concatenate([common, more])
+
     rows = "part int, lead long, doc_id long, mark int, at long, bytes binary"
+    by_id = known.repartition("doc_id")
     suffixes = by_id.join(wanted, "doc_id").select("doc_id", "mark", "text", "leads").mapInArrow(_suffix_rows(splitters, common[:0]), rows)
-    held = originals.join(wanted, "doc_id", "left").withColumn("crowded", F.coalesce("crowded", F.array().cast("array<long>")))
-    held = held if len(common) else held.filter(F.size("crowded") > 0)
     # Few rows, which are read several times: stored, so that texts are searched for them once.
-    passages = checkpointed(held.select("doc_id", "mark", "text", "crowded").mapInArrow(_suffix_rows(splitters, common), rows))
+    held = originals.withColumn("leads", F.array().cast("array<long>")).filter(F.lit(len(common) > 0))
+    passages = checkpointed(held.mapInArrow(_suffix_rows(splitters, common), rows).select("doc_id", "mark", "at", "bytes"))
     spans = suffixes.repartitionById(parts, "part").drop("part").sortWithinPartitions("lead").mapInArrow(
         _sorted_parts, "doc_id long, mark int, start long, end long"
     )
