@@ -15,33 +15,31 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``up`` and ``down``. Each round extends the newest pairs by one edge
     and keeps only pairs not seen before, so every pair is found first at its least hop count
-    and cycles end the search. Each round's pairs are checkpointed to the shared checkpoint
-    folder, which cuts the lineage and lets a lost executor recompute only one round.
+    and cycles end the search. Up to 64 nodes that reach the same one are the bits of one number,
+    and pairs are listed only at the end, without a shuffle of them. Each round is checkpointed to
+    the shared checkpoint folder, so a lost executor recomputes only one.
     """
-    e = edges.select("up", "down").filter(F.col("up").isNotNull() & F.col("down").isNotNull()).dropDuplicates()
-    step = e.select(F.col("up").alias("mid"), F.col("down").alias("next"))
-    frontier = e.withColumn("hops", F.lit(1)).checkpoint()
-    levels = [frontier]
-    seen = frontier.select("up", "down")
-    hops = 1
-    while True:
-        nxt = (
-            frontier.select("up", F.col("down").alias("mid"))
-            .join(step, "mid")
-            .select("up", F.col("next").alias("down"))
-            .dropDuplicates()
-            .join(seen, ["up", "down"], "left_anti")
-            .withColumn("hops", F.lit(hops + 1))
-            .checkpoint()
-        )
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        seen = seen.unionByName(nxt.select("up", "down"))
-        frontier = nxt
-        hops += 1
-    closure = reduce(DataFrame.unionByName, levels)
-    return closure.filter(F.col("up") != F.col("down")).withColumn("hops", F.col("hops").cast("int"))
+    e = edges.select("up", "down").filter(F.col("up").isNotNull() & F.col("down").isNotNull()).dropDuplicates().checkpoint()
+    ends = e.select(F.col("up").alias("name")).unionByName(e.select(F.col("down").alias("name"))).distinct()
+    nodes = ends.select("name", F.monotonically_increasing_id().alias("id")).checkpoint()
+    up, down = (nodes.select(F.col("name").alias(end), F.col("id").alias(f"{end}_id")) for end in ("up", "down"))
+    steps = e.join(up, "up").join(down, "down").select("up_id", "down_id").checkpoint()
+
+    block, bit = F.shiftright("id", 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("id").bitwiseAND(63).cast("int"))
+    own = nodes.select(F.col("id").alias("node"), block.alias("block"), bit.alias("bits"))
+    none = F.lit(0).cast("long")
+    levels, newest = [], own
+    while levels == [] or not newest.isEmpty():
+        reached = newest.join(steps, F.col("node") == F.col("up_id")).select(F.col("down_id").alias("node"), "block", "bits", none.alias("seen"))
+        before = [level.select("node", "block", none.alias("bits"), F.col("bits").alias("seen")) for level in levels]
+        both = reduce(DataFrame.unionByName, before, reached).groupBy("node", "block").agg(F.bit_or("bits").alias("bits"), F.bit_or("seen").alias("seen"))
+        new = F.col("bits").bitwiseAND(F.bitwise_not(F.col("seen")))
+        newest = both.select("node", "block", new.alias("bits"), F.lit(len(levels) + 1).alias("hops")).filter("bits != 0").checkpoint()
+        levels.append(newest)
+    names = nodes.groupBy(block.alias("block")).agg(F.collect_list(F.struct("name", bit.alias("bit"))).alias("names"))
+    found = reduce(DataFrame.unionByName, levels).join(down, F.col("node") == F.col("down_id")).join(names, "block")
+    ups = F.filter("names", lambda n: (n["bit"].bitwiseAND(F.col("bits")) != 0) & (n["name"] != F.col("down")))
+    return found.select(F.explode(ups["name"]).alias("up"), "down", "hops")
 
 
 def least_upstream(nodes: DataFrame, edges: DataFrame) -> DataFrame:
