@@ -61,3 +61,28 @@ def test_sweeps_stand_for_bits(spark):
     assert got == [(7, moments[0]), (6, moments[1]), (4, moments[2]), (0, None), (0, None)]
     with pytest.raises(ValueError):
         history.Sweeps(moments[::-1])
+
+
+def test_events_of_a_folder_are_repeated_only_when_more_of_them_came(spark, monkeypatch):
+    normalize, given = history.S.normalize_object_events, []
+
+    def counted(events):
+        given.append(events.count())
+        return normalize(events)
+
+    monkeypatch.setattr(history.S, "normalize_object_events", counted)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    sweeps = history.Sweeps([start + dt.timedelta(days=i) for i in range(1, 31)])
+    came = [(f"{folder}/{n}", start + dt.timedelta(hours=1 + 48 * (n > 4))) for folder in "ab" for n in range(8)]
+    events = spark.createDataFrame(
+        [(n, at, at, "own", key, "ObjectCreated:Put", 1, "e", str(n)) for n, (key, at) in enumerate(came)],
+        "event_id long, event_time timestamp, received_at timestamp, bucket string, key string, event_name string, size long, etag string, sequencer string",
+    )
+    sensors = spark.createDataFrame(
+        [(1, "own", ["a/"], start, 0, 3600.0, 1, True)],
+        "sensor_id long, bucket string, targets array<string>, logical_date timestamp, schedule_interval_s int, "
+        "inactivity_period_s double, min_objects int, allow_delete boolean",
+    )
+    # The first burst ends two hours into the first day, so the gate is open at every sweep.
+    assert [tuple(r) for r in history.upload_history(sensors, events, sweeps).collect()] == [(1, (1 << 30) - 1)]
+    assert given == [5 + 8]
