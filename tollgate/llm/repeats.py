@@ -32,6 +32,7 @@ LEAD = 16
 SAMPLED_DOCUMENTS = 2_000  # about so many documents place the splitters
 # Leads in this share of the sampled documents, and in LEAST_COMMON of them, count as common.
 COMMON_SHARE, LEAST_COMMON = 0.01, 20
+JOINED = 4  # neighbouring anchors of a common passage in one row, on average
 CROWDED = 20_000  # documents with one lead that a task may sort at once
 HASH_BITS = 40  # enough to tell leads apart; shorter hashes take less room in a shuffle
 ROWS = 10_000  # rows handed back to Spark at once
@@ -101,6 +102,20 @@ def _leads(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
+def _joined(row: np.ndarray, keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Neighbouring anchors as one, about ``JOINED`` at a time, so that long passages are few rows.
+
+    Where one ends depends on the bytes there alone, so equal passages are joined equally. The
+    outermost anchors also serve runs that reach beyond the passage, and stay alone.
+    """
+    if not len(row):
+        return row, keys, first, last
+    follows = np.concatenate([[False], (row[1:] == row[:-1]) & (first[1:] == last[:-1] + 1), [False]])
+    inner = follows[:-1] & follows[1:]
+    new = np.flatnonzero(~inner | ~np.append(False, inner[:-1]) | (keys % JOINED == 0))
+    return row[new], keys[new], first[new], last[np.append(new[1:], len(row)) - 1]
+
+
 def _suffix_rows(splitters: np.ndarray, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The bytes that the runs of each anchor cover, and their part, for a row's leads and ``common`` ones."""
 
@@ -113,12 +128,13 @@ def _suffix_rows(splitters: np.ndarray, common: np.ndarray) -> Callable[[Iterato
             own = np.repeat(np.arange(len(shared)), np.diff(shared.offsets.to_numpy())) << HASH_BITS | shared.flatten().to_numpy().astype(np.int64)
             chosen = np.isin(row << HASH_BITS | keys, own) | np.isin(keys, common)
             data, base = np.frombuffer(texts.buffers()[2] or bytes(1), np.uint8), _offsets(texts)
-            chosen = np.flatnonzero(chosen)
-            for at in range(0, len(chosen), ROWS):
-                some = chosen[at : at + ROWS]
-                of, key, start = row[some], keys[some], first[some]
+            row, keys, first, last = (v[chosen] for v in (row, keys, first, last))
+            if len(common):
+                row, keys, first, last = _joined(row, keys, first, last)
+            for at in range(0, len(row), ROWS):
+                of, key, start, end = (v[at : at + ROWS] for v in (row, keys, first, last))
                 columns = [np.searchsorted(splitters, key, "right").astype(np.int32), key, ids.to_numpy()[of], marks.to_numpy()[of], start - base[of]]
-                columns = [*map(pa.array, columns), _cut_out(data, start, last[some] + LENGTH - start)]
+                columns = [*map(pa.array, columns), _cut_out(data, start, end + LENGTH - start)]
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "lead", "doc_id", "mark", "at", "bytes"])
 
     return run
@@ -139,29 +155,29 @@ def _sampled_leads(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray
 def _common_spans(rows: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of what smaller documents have too, without sorting a lead.
 
-    Equal bytes are one row from the start, and only distinct ones are cut into runs. Each gets
-    the least document of its runs, which a join brings back to all documents with these bytes.
+    Bytes that a smaller document has as a whole are covered whole. Only where they come first
+    are they cut into runs, and each run is held against the least document that has it.
     """
-    distinct = rows.groupBy("bytes").agg(F.min("doc_id").alias("low"))
+    places = rows.groupBy("bytes", "doc_id").agg(F.collect_list(F.struct("mark", "at")).alias("places"))
+    known = places.join(rows.groupBy("bytes").agg(F.min("doc_id").alias("low")), "bytes")
+
+    def covered(start: Column | int, end: Column) -> Column:
+        return F.transform("places", lambda p: _span(p["at"] + start, p["at"] + end, p["mark"]))
+
+    copied = known.filter("doc_id > low").groupBy("doc_id").agg(F.collect_list(covered(0, F.octet_length("bytes"))).alias("spans"))
     starts = F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH)
-    runs = distinct.select("bytes", "low", F.explode(starts).alias("offset")).withColumn(
-        "run", F.substring("bytes", F.col("offset") + 1, F.lit(LENGTH))
+    runs = known.filter("doc_id = low").select("doc_id", "places", "bytes", F.explode(starts).alias("offset")).select(
+        "doc_id", "places", "offset", F.substring("bytes", F.col("offset") + 1, F.lit(LENGTH)).alias("run")
     )
-    least = runs.groupBy("run").agg(F.min("low").alias("least"))
-    known = runs.join(least, "run").groupBy("bytes").agg(F.array_sort(F.collect_list(F.struct("offset", "least"))).alias("known"))
-    hits = rows.join(known, "bytes").select("doc_id", "mark", "at", F.transform(
-        F.filter("known", lambda k: k["least"] < F.col("doc_id")), lambda k: k["offset"]
-    ).alias("hits"))
-    # Neighbouring starts join to a span. A row keeps its spans together, however many there are.
-    first = F.filter("hits", lambda i: ~F.array_contains("hits", i - 1))
-    last = F.filter("hits", lambda i: ~F.array_contains("hits", i + 1))
-    spans = F.zip_with(first, last, lambda f, l: _span(F.col("at") + f, F.col("at") + l + LENGTH))
-    return hits.filter(F.size("hits") > 0).select("doc_id", spans.alias("spans"))
-
-
-def _span(start: Column | str, end: Column | str) -> Column:
-    kinds = (F.col("mark"), "int"), (F.col(start) if isinstance(start, str) else start, "long"), (F.col(end) if isinstance(end, str) else end, "long")
-    return F.struct(*[c.cast(kind).alias(name) for (c, kind), name in zip(kinds, ("mark", "start", "end"), strict=True)])
+    least = runs.groupBy("run").agg(F.min("doc_id").alias("least"))
+    hit = F.when(F.col("doc_id") > F.col("least"), covered(F.col("offset"), F.col("offset") + LENGTH))
+    hits = runs.join(least, "run").groupBy("doc_id").agg(F.collect_list(hit).alias("spans"))
+    return copied.unionByName(hits).select("doc_id", F.flatten("spans").alias("spans"))
+
+
+def _span(start: Column | str, end: Column | str, mark: Column | str = "mark") -> Column:
+    columns = [F.col(c) if isinstance(c, str) else c for c in (mark, start, end)]
+    return F.struct(*[c.cast(kind).alias(name) for c, kind, name in zip(columns, ("int", "long", "long"), ("mark", "start", "end"), strict=True)])
 
 
 def _covered(rows: pa.Table) -> pa.RecordBatch:
