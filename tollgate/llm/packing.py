@@ -24,8 +24,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollgate.llm.pieces import Remembered, encode_texts, worker_state
-from tollgate.llm.token_files import BATCH_IDS, LAYOUT, PieceEncoder
+from tollgate.llm.pieces import worker_state
+from tollgate.llm.token_files import BATCH_IDS, LAYOUT, TextEncoder
 
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -185,8 +185,7 @@ def _cut_rows(tokenizer: str, capacity: int, end_id: int) -> Callable[[Iterator[
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = worker_state(f"tokenizer {name}", lambda: PieceEncoder(tokenizer))
-        known = worker_state(f"tokenizer pieces {name}", Remembered)
+        encode = worker_state(f"tokenizer {name}", lambda: TextEncoder(tokenizer))
         seen = np.zeros(capacity + 1, np.int64)
 
         def batch(rows: list[tuple], data: list[bytes]) -> pa.RecordBatch:
@@ -199,8 +198,7 @@ def _cut_rows(tokenizer: str, capacity: int, end_id: int) -> Callable[[Iterator[
 
         for b in batches:
             rows, data, held = [], [], 0
-            encoded = encode_texts((t.as_py() for t in b.column(1)), known, encode)
-            for doc_id, ids in zip(b.column(0).to_pylist(), encoded, strict=True):
+            for doc_id, ids in zip(b.column(0).to_pylist(), encode(b.column(1)), strict=True):
                 ids += end
                 n = len(ids) // 4
                 at = 0

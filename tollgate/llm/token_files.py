@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tollgate.llm.pieces import Remembered, encode_texts, make_tokenizer, worker_state
+from tollgate.llm.pieces import make_tokenizer, worker_state
 
 # Python workers run these functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +35,9 @@ LAYOUT = {
 }
 # Ids handed back to Spark at once.
 BATCH_IDS = 2_000_000
+# The UTF-8 bytes of every white-space character, as one number each.
+WHITE = np.array([int.from_bytes(chr(c).encode()) for c in range(0x3001) if chr(c).isspace()])
+WHITE_BYTE = np.isin(np.arange(256), WHITE)
 
 
 def read_tokenizer(path: str) -> str:
@@ -43,14 +46,28 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-class PieceEncoder:
-    """Encodes pieces of text with the tokenizers library, many to a call.
+def cut_places(data: np.ndarray) -> np.ndarray:
+    """Where to cut ``data``, bytes of UTF-8: before each space that follows a character other than white space."""
+    at = np.flatnonzero(data[1:] == 32) + 1
+    before = data[at - 1]
+    white = WHITE_BYTE[before]
+    wide = np.flatnonzero(before > 127)
+    last = [data[np.maximum(at[wide] - n, 0)].astype(np.int64) << 8 * (n - 1) for n in (1, 2, 3)]
+    white[wide] = np.isin(last[0] + last[1], WHITE) | np.isin(sum(last), WHITE)
+    return at[~white]
 
-    Pieces that start with a space and do not end in white space keep their tokens when joined,
-    so hundreds are encoded as one text and cut apart again by the tokens' byte lengths.
+
+class TextEncoder:
+    """Encodes whole texts with the tokenizers library, each distinct piece of a batch only once.
+
+    No token crosses from a character other than white space into a space, so texts are cut there
+    and the ids of the pieces joined. Pieces are compared, looked up and joined as Arrow columns.
+    The first ones are remembered for later batches, as frequent pieces come early.
     """
 
-    JOINED = 256
+    REMEMBERED_BYTES = 16 << 20  # pieces and ids kept between batches; other pieces are encoded again
+    JOINED = 256  # new pieces that are encoded as one text, and cut apart by the tokens' byte lengths
+    GROUP_BYTES = 100_000  # what the library encodes in one call, which bounds its memory
 
     def __init__(self, tokenizer: str):
         self.tokenizer = make_tokenizer(tokenizer)
@@ -58,23 +75,62 @@ class PieceEncoder:
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.n_bytes[i] = len(token)  # the alphabet has one character for each byte
-
-    def __call__(self, pieces: list[str]) -> list[bytes]:
-        joined = [n for n, p in enumerate(pieces) if p[:1] == " " and not p[-1].isspace()]
-        alone = sorted(set(range(len(pieces))).difference(joined))
-        groups = [joined[i : i + self.JOINED] for i in range(0, len(joined), self.JOINED)] + [[n] for n in alone]
-        encodings = self.tokenizer.encode_batch_fast(
-            ["".join(pieces[n] for n in group) for group in groups], add_special_tokens=False
-        )
-        out = [b""] * len(pieces)
-        for group, encoding in zip(groups, encodings, strict=True):
-            ids = np.array(encoding.ids, "<u4")
-            ends = np.cumsum([len(pieces[n].encode()) for n in group])
-            cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, "right") * 4
-            data, start = ids.tobytes(), 0
-            for n, end in zip(group, cuts.tolist(), strict=True):
-                out[n], start = data[start:end], end
-        return out
+        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        texts = texts.cast(pa.string()).fill_null("")
+        data, ends = _bytes_and_ends(texts)
+        starts = np.zeros(len(data) + 1, bool)
+        starts[cut_places(data)] = starts[0] = starts[ends] = True
+        offsets = np.flatnonzero(starts)
+        pieces = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+        # Remembered pieces come first in the dictionary, in their order, and new ones follow.
+        known, found = len(self.pieces), pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
+        ids = pa.concat_arrays([self.ids, self._encode(found.dictionary.slice(known))])
+        self._remember(found.dictionary, ids)
+        joined, piece_ends = _bytes_and_ends(ids.take(found.indices.slice(known)))
+        joined, start = joined.tobytes(), 0
+        for end in np.concatenate([[0], piece_ends])[np.searchsorted(offsets, ends)].tolist():
+            yield joined[start:end]
+            start = end
+
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        data, ends = _bytes_and_ends(pieces)
+        starts = np.concatenate([[0], ends])
+        apart = np.ones(len(data) + 1, bool)  # also where neighbours would share a token
+        apart[cut_places(data)] = False
+        apart[starts[:: self.JOINED]] = apart[-1] = True
+        bounds = starts[apart[starts]]
+        encoded, first = [np.empty(0, "<u4")], 0
+        while first < len(bounds) - 1:
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + self.GROUP_BYTES, "right")) - 1)
+            group = [data[a:b].tobytes().decode() for a, b in zip(bounds[first:last], bounds[first + 1 : last + 1], strict=True)]
+            encodings = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
+            encoded += [np.array(e.ids, "<u4") for e in encodings]
+            first = last
+        ids = np.concatenate(encoded)
+        places = np.searchsorted(np.cumsum(self.n_bytes[ids]), starts, "right") * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(places), pa.py_buffer(ids)])
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        # An offset into each column is held as well.
+        held = _bytes_and_ends(pieces)[1] + _bytes_and_ends(ids)[1] + 12 * np.arange(1, len(pieces) + 1)
+        n = int(np.searchsorted(held, self.REMEMBERED_BYTES, "right"))
+        if n > len(self.pieces):
+            kept = pa.array(np.arange(n))
+            self.pieces, self.ids = pieces.take(kept), ids.take(kept)  # copies, as slices would hold everything
+
+
+def _bytes_and_ends(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The joined bytes of strings or binaries without nulls, and where each value ends in them."""
+    _, offsets, data = values.buffers()
+    if not len(values):
+        return np.empty(0, np.uint8), np.empty(0, np.int64)
+    wide = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    offsets = np.frombuffer(offsets, wide)[values.offset : values.offset + len(values) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets[1:] - offsets[0]
 
 
 def _encode_rows(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -93,13 +149,11 @@ def _encode_rows(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBat
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = worker_state(f"tokenizer {name}", lambda: PieceEncoder(tokenizer))
-        known = worker_state(f"tokenizer pieces {name}", Remembered)
+        encode = worker_state(f"tokenizer {name}", lambda: TextEncoder(tokenizer))
         before = 0
         for b in batches:
             doc_ids, rows, held = [], [], 0
-            encoded = encode_texts((t.as_py() for t in b.column(1)), known, encode)
-            for doc_id, ids in zip(b.column(0).to_pylist(), encoded, strict=True):
+            for doc_id, ids in zip(b.column(0).to_pylist(), encode(b.column(1)), strict=True):
                 doc_ids.append(doc_id)
                 rows.append(ids + end)
                 held += len(rows[-1]) // 4
